@@ -23,14 +23,17 @@ def stg_customer(raw_customers: DataFrame) -> DataFrame:
                                 F.col("name").alias("customer_name"))
 
 
-def stg_order_items(raw_items: DataFrame) -> DataFrame:
-    """One row per unit sold; ``sku`` becomes ``product_id`` unchanged."""
+def stg_order_items(raw_items: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per unit sold; ``sku`` becomes ``product_id`` unchanged.
+
+    ``carry`` names extra raw columns to pass through (such as an arrival batch).
+    """
     return raw_items.select(F.col("id").alias("order_item_id"), "order_id",
-                            F.col("sku").alias("product_id"))
+                            F.col("sku").alias("product_id"), *carry)
 
 
-def stg_orders(raw_orders: DataFrame) -> DataFrame:
-    """Keys renamed; cent amounts kept beside exact dollar amounts."""
+def stg_orders(raw_orders: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Keys renamed; cent amounts kept beside exact dollar amounts (``carry`` as above)."""
     return raw_orders.select(
         F.col("id").alias("order_id"), "store_id", F.col("customer").alias("customer_id"),
         "ordered_at",
@@ -38,7 +41,7 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
         F.col("order_total").alias("order_total_cents"),
         cents_to_dollars("subtotal").alias("subtotal"),
         cents_to_dollars("tax_paid").alias("tax_paid"),
-        cents_to_dollars("order_total").alias("order_total"))
+        cents_to_dollars("order_total").alias("order_total"), *carry)
 
 
 def _is_type(value: str):
