@@ -29,9 +29,13 @@ CSV_OPTIONS = {
 
 
 def load_seed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed, quoted CSV with a declared schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
-            .option("enforceSchema", "false").csv(path))
+    """Read a headed, quoted CSV with a declared schema.
+
+    An empty unquoted field is NULL and a quoted empty field ``""`` is the empty
+    string: no text token is reserved for NULL.
+    """
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000")
+            .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
 
 
 def load_seeds(spark: SparkSession, landing_dir: str, raw_dir: str, enabled: bool = False,
