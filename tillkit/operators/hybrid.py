@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from tillkit.operators.pairs import pair_with_bounded
+from tillkit.sources.storage import cut_lineage
 
 DEFAULT_WEIGHTS = {"cf": 0.4, "content": 0.3, "rules": 0.2, "pop": 0.1}
 MIN_SUPPORT = 0.005
@@ -216,7 +217,9 @@ class HybridModel:
 
 def fit_hybrid(item_fact: DataFrame, min_support: float = MIN_SUPPORT,
                min_lift: float = MIN_LIFT) -> HybridModel:
-    named = named_items(item_fact)
+    """Fit the four model tables; the named item rows are materialised once for all four."""
+    named = cut_lineage(named_items(item_fact).select(
+        "order_id", "item", "product_id", "product_price", "is_food_item", "is_drink_item"))
     baskets = order_baskets(named)
     n_orders = baskets.count()
     itemsets = frequent_itemsets(baskets, min_support, n_orders)
@@ -299,7 +302,8 @@ def hybrid_recommend(model: HybridModel, requests: DataFrame, top_n: int = 5,
     w = _weights(weights)
     reqs = _request_frame(model, requests).withColumn(
         "_k", F.lit(top_n) + F.size("basket") + F.when(F.col("anchor").isNotNull(), 1).otherwise(0))
-    base = anchor_scores(model, reqs, weights)
+    # Read twice below (ranking and final scores); bounded by (anchors + 1) x items.
+    base = cut_lineage(anchor_scores(model, reqs, weights))
     order = [F.round("base", SCORE_DECIMALS).desc(), F.col("sales").desc(), F.col("item").asc()]
     ranked = base.withColumn("_r", F.row_number().over(
         Window.partitionBy("anchor").orderBy(*order)))
