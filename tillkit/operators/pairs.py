@@ -23,6 +23,16 @@ from tillkit.sources.storage import cut_lineage
 BROADCAST_LIMIT = 200_000
 
 
+def broadcast_if_small(df: DataFrame, rows: int | None = None,
+                       limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else left to the planner.
+
+    ``rows`` may be passed when already known; otherwise the rows are counted.
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df
+
+
 def pair_with_bounded(large: DataFrame, bounded: DataFrame, broadcast_limit: int = BROADCAST_LIMIT,
                       blocks: int = 64) -> DataFrame:
     """Every (large row, bounded row) combination; columns of both sides."""
