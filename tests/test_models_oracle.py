@@ -28,6 +28,8 @@ CASES = [
     (models.store_revenue_rollup, models.STORE_REVENUE_ROLLUP_SQL),
     (models.product_margin, models.PRODUCT_MARGIN_SQL),
     (models.order_subtotal_reconciliation, models.ORDER_SUBTOTAL_RECONCILIATION_SQL),
+    (models.store_product_mix, models.STORE_PRODUCT_MIX_SQL),
+    (models.customer_cohort_retention, models.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, TimestampNTZType
 
@@ -187,3 +187,40 @@ def approx_customers_by_store(stg_orders: DataFrame, lg_config_k: int = 12) -> D
     return stg_orders.groupBy("store_id").agg(
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)),
                    F.lit(0)).cast(LongType()).alias("est_customers"))
+
+
+def store_product_mix(stg_items: DataFrame, stg_orders: DataFrame,
+                      stg_products: DataFrame) -> DataFrame:
+    """Units by kind (food, drink, other or unknown product) and price revenue per store and month.
+
+    Items meet every row of their order (as in the item fact), so a re-sent order
+    counts in the month of each of its versions.
+    """
+    orders = stg_orders.select("order_id", "store_id",
+                               period_start("month").alias("month_start"))
+    products = stg_products.select("product_id", "product_price", "is_food_item", "is_drink_item")
+    rows = stg_items.select("order_id", "product_id").join(orders, "order_id") \
+        .join(products, "product_id", "left")
+    return rows.groupBy("store_id", "month_start").agg(
+        F.count_if(F.col("is_food_item")).cast(LongType()).alias("food_units"),
+        F.count_if(F.col("is_drink_item")).cast(LongType()).alias("drink_units"),
+        F.count_if(~F.col("is_food_item") & ~F.col("is_drink_item")).cast(LongType())
+        .alias("other_units"),
+        F.count_if(F.col("product_price").isNull()).cast(LongType()).alias("unpriced_units"),
+        money_sum("product_price").alias("price_revenue"))
+
+
+def customer_cohort_retention(stg_orders: DataFrame) -> DataFrame:
+    """Customers active in each month after their first-order month, per first-order month.
+
+    Activity is first reduced to distinct (customer, month) pairs, so an account
+    that places a large share of all orders becomes a few dozen rows before any
+    per-customer window runs.
+    """
+    active = stg_orders.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull()) \
+        .select("customer_id", period_start("month").alias("month_start")).distinct()
+    first = F.min("month_start").over(Window.partitionBy("customer_id"))
+    with_cohort = active.withColumn("cohort_month", first)
+    offset = (F.months_between("month_start", "cohort_month")).cast("int")
+    return with_cohort.groupBy("cohort_month", offset.alias("months_since_first")).agg(
+        F.count(F.lit(1)).cast(LongType()).alias("active_customers"))

@@ -139,6 +139,15 @@ def order_subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return metrics.order_subtotal_reconciliation(_orders(spark, data_dir))
 
 
+def store_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    stg = staged(spark, data_dir)
+    return metrics.store_product_mix(stg.items, stg.orders, stg.products)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.customer_cohort_retention(staged(spark, data_dir).orders)
+
+
 def approx_order_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_order_volume_by_day(staged(spark, data_dir).orders)
 
@@ -243,3 +252,24 @@ SELECT order_id, order_subtotal_raw, order_items_subtotal,
        order_item_count
 FROM fact_orders WHERE order_subtotal_raw IS DISTINCT FROM order_items_subtotal
 """)
+
+STORE_PRODUCT_MIX_SQL = with_facts_sql("""
+SELECT o.store_id, CAST(date_trunc('month', o.ordered_at) AS DATE) AS month_start,
+       count(*) FILTER (WHERE p.is_food_item) AS food_units,
+       count(*) FILTER (WHERE p.is_drink_item) AS drink_units,
+       count(*) FILTER (WHERE NOT p.is_food_item AND NOT p.is_drink_item) AS other_units,
+       count(*) FILTER (WHERE p.product_price IS NULL) AS unpriced_units,
+       CAST(sum(p.product_price) AS DECIMAL(38,2)) AS price_revenue
+FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
+LEFT JOIN stg_products p ON i.product_id = p.product_id
+GROUP BY 1, 2
+""")
+
+CUSTOMER_COHORT_RETENTION_SQL = with_facts_sql("""
+, active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', ordered_at) AS DATE) AS m
+             FROM stg_orders WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL),
+c AS (SELECT customer_id, m, min(m) OVER (PARTITION BY customer_id) AS cohort_month FROM active)
+SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS INTEGER) AS months_since_first,
+       count(*) AS active_customers
+FROM c GROUP BY 1, 2
+""")
