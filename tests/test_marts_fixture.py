@@ -112,3 +112,22 @@ def test_each_check_kind_catches_a_planted_defect(spark, kind):
         assert quality.check_textual(df, "sub", "m").count() == 1
         assert quality.check_textual(df, "name", "m").count() == 0
         assert quality.check_textual(df, "missing", "m").count() == 0
+
+
+def test_expected_rows_diff_ignores_order_but_not_repeats(spark):
+    actual = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2)], "k string, v int")
+    expected = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "k string, v int")
+    got = sorted((r.side, r.k) for r in quality.diff_expected_rows(actual, expected).collect())
+    assert got == [("missing", "c"), ("unexpected", "b")]
+
+
+@pytest.mark.parametrize("grain,start", [("week", dt.date(2024, 8, 26)), ("month", dt.date(2024, 9, 1)),
+                                         ("quarter", dt.date(2024, 7, 1)), ("year", dt.date(2024, 1, 1))])
+def test_metric_grains_start_their_period(spark, grain, start):
+    _, orders = facts_from(staged_from(tables(spark, ORDERS, ITEMS)))
+    rows = metrics.query_metrics(orders, ["revenue", "order_volume"], grain=grain).collect()
+    if grain == "week":
+        assert {r.period_start for r in rows} == {start, dt.date(2024, 9, 2)}
+    else:
+        assert [(r.period_start, r.revenue, r.order_volume) for r in rows] == \
+            [(start, Decimal("29.14"), 3)]

@@ -136,9 +136,6 @@ def customer_metrics(orders: DataFrame) -> DataFrame:
              "first_order_at", "last_order_at")
 
 
-ROLLUP_LEVELS = {0: "store_year", 1: "store", 3: "all"}
-
-
 def store_revenue_rollup(orders: DataFrame) -> DataFrame:
     """Revenue and order volume by store and year, with store subtotals and a grand total."""
     year = F.year("ordered_at").cast(IntegerType()).alias("year")
