@@ -126,3 +126,14 @@ def test_item_vectors_separate_groups(spark):
     anchors = spark.createDataFrame([("a0",), ("b0",)], "anchor string")
     top = {r.anchor: r.item for r in embeddings.similar_items(vectors, anchors, 1).collect()}
     assert top["a0"].startswith("a") and top["b0"].startswith("b")
+
+
+def test_uniform_negatives_double_the_pairs_and_repeat(spark):
+    rows = [(0, 1)] * 5 + [(1, 2), (2, 0)]
+    pairs_idx = spark.createDataFrame(rows, "order_idx long, item_idx long")
+    a = embeddings.sample_uniform_negatives(pairs_idx.repartition(1), 3, 3)
+    b = embeddings.sample_uniform_negatives(pairs_idx.repartition(4), 3, 3)
+    assert a.count() == 14 and a.where("target = 0.0").count() == 7
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    neg = a.where("target = 0.0").collect()
+    assert all(0 <= r.order_idx < 3 and 0 <= r.item_idx < 3 for r in neg)
