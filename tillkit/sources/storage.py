@@ -1,8 +1,9 @@
 """Stored tables: where jobs write, and how a stored table is replaced or upserted.
 
 Jobs write under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
-never a machine-local temporary folder. A session without that setting (a laptop or
-a test) gets a fresh temporary folder once, registered as its checkpoint folder.
+never a machine-local temporary folder. A local session without that setting (a
+laptop or a test) gets a fresh temporary folder once, registered as its checkpoint
+folder; a cluster session without it is refused.
 
 A :class:`StoredTable` is a folder of immutable versions. Each write goes to a new
 ``v<N>`` subfolder, and only after Spark has committed its files is a row appended
@@ -35,6 +36,9 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach; "
+                               "jobs store their tables and checkpoints there")
         key = id(sc)
         if key not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="tillkit-")
