@@ -40,7 +40,7 @@ def test_replay_equals_run_by_run_loop(spark, sf0001):
     looped = loads.load_in_batches(spark, sf0001, store, ends)
     replay = _replay_by_ends(spark, sf0001, ends)
     _same(looped, replay.order_fact, ORDER_COLS)
-    _same(store.items.read(), replay.item_fact, ITEM_COLS)
+    _same(store.read_items(), replay.item_fact, ITEM_COLS)
 
 
 def test_rerun_changes_nothing(spark, sf0001):

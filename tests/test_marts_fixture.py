@@ -72,18 +72,18 @@ def test_second_batch_follows_strict_marks(spark):
     products2 = [p if p[0] != "P3" else ("P3", "Mug", "merch", 1500, None) for p in PRODUCTS]
     incremental_run(store, staged_from(tables(spark, orders2, items2, products2)), "run2", later)
 
-    item_fact = {r.order_item_id: r for r in store.items.read().collect()}
+    item_fact = {r.order_item_id: r for r in store.read_items().collect()}
     assert {"I6", "I7"} <= set(item_fact) and "I8" not in item_fact and "I9" not in item_fact
     assert item_fact["I1"].ordered_at == T(2024, 10, 1, 8)  # replaced by the re-sent order
-    assert len([r for r in store.items.read().collect() if r.order_item_id == "I1"]) == 1
+    assert len([r for r in store.read_items().collect() if r.order_item_id == "I1"]) == 1
     assert item_fact["I3"].product_price == Decimal("12.99")  # old rows keep their price
-    order_fact = store.orders.read()
+    order_fact = store.read_orders()
     ids = [r.order_id for r in order_fact.collect()]
     assert "O4" in ids and "O5" not in ids and "O6" not in ids
     o1 = [r for r in order_fact.collect() if r.order_id == "O1"]
     assert len(o1) == 1 and o1[0].ordered_at == T(2024, 10, 1, 8)
     # O5 is in the item fact but not the order fact: the relationship check reports it.
-    bad = quality.check_relationships(store.items.read(), "order_id", order_fact, "order_id")
+    bad = quality.check_relationships(store.read_items(), "order_id", order_fact, "order_id")
     assert [r.order_id for r in bad.collect()] == ["O5"]
 
 
@@ -131,3 +131,20 @@ def test_metric_grains_start_their_period(spark, grain, start):
     else:
         assert [(r.period_start, r.revenue, r.order_volume) for r in rows] == \
             [(start, Decimal("29.14"), 3)]
+
+
+def test_upsert_that_empties_a_month_rewrites_the_table(spark):
+    store = MartStore(spark, new_run_dir(spark, "test-empty-month"))
+    # O7 is the only order of August; its re-sent copy moves it to October.
+    first = ORDERS + [("O7", "C1", T(2024, 8, 10, 9), "X", 450, 27, 477, LOAD)]
+    items = ITEMS + [("I7", "O7", "P2", LOAD)]
+    incremental_run(store, staged_from(tables(spark, first, items)), "run1", LOAD)
+    later = T(2024, 10, 6)
+    second = first + [("O7", "C1", T(2024, 10, 5, 9), "X", 450, 27, 477, later)]
+    incremental_run(store, staged_from(tables(spark, second, items)), "run2", later)
+    o7 = [r for r in store.read_orders().collect() if r.order_id == "O7"]
+    assert [r.ordered_at for r in o7] == [T(2024, 10, 5, 9)]
+    i7 = [r for r in store.read_items().collect() if r.order_item_id == "I7"]
+    assert [r.ordered_at for r in i7] == [T(2024, 10, 5, 9)]
+    months = {r.order_month for r in store.items.read().select("order_month").collect()}
+    assert dt.date(2024, 8, 1) not in months

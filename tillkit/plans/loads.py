@@ -21,8 +21,16 @@ from tillkit.sources.storage import StoredTable, new_run_dir
 FIRST_BATCH_END = dt.datetime(2025, 1, 1)
 
 
+PARTITION = "order_month"
+
+
 class MartStore:
-    """The two stored facts of one deployment, under ``root``."""
+    """The two stored facts of one deployment, under ``root``.
+
+    Both facts are stored in folders by month of ``ordered_at``. An incremental run
+    adds orders after the mark, so it touches the latest months plus the months of
+    re-sent orders' old copies, and only those folders are rewritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -30,21 +38,30 @@ class MartStore:
         self.items = StoredTable(spark, f"{self.root}/fact_order_items")
         self.orders = StoredTable(spark, f"{self.root}/fact_orders")
 
+    @staticmethod
+    def _by_month(df: DataFrame) -> DataFrame:
+        return df.withColumn(PARTITION, F.trunc(F.col("ordered_at").cast("date"), "month"))
+
+    def replace(self, table: StoredTable, df: DataFrame) -> None:
+        table.overwrite(self._by_month(df), [PARTITION])
+
+    def upsert(self, table: StoredTable, df: DataFrame, key: str) -> None:
+        table.upsert_partitions(self._by_month(df), key, PARTITION)
+
     def read_items(self) -> DataFrame | None:
-        return self.items.read() if self.items.exists() else None
+        return self.items.read().drop(PARTITION) if self.items.exists() else None
 
     def read_orders(self) -> DataFrame | None:
-        return self.orders.read() if self.orders.exists() else None
+        return self.orders.read().drop(PARTITION) if self.orders.exists() else None
 
 
 def full_refresh(store: MartStore, stg: Staged, job_id: str, loaded_at: dt.datetime) -> DataFrame:
     """Rebuild both facts, the item fact first; the order fact is summarised from it as stored."""
-    store.items.overwrite(item_fact_from(stg, job_id, loaded_at))
-    stored_items = store.items.read()
-    order_fact = marts.fact_orders(stg.orders, marts.order_item_summary(stored_items), job_id,
-                                   loaded_at)
-    store.orders.overwrite(order_fact)
-    return store.orders.read()
+    store.replace(store.items, item_fact_from(stg, job_id, loaded_at))
+    order_fact = marts.fact_orders(stg.orders, marts.order_item_summary(store.read_items()),
+                                   job_id, loaded_at)
+    store.replace(store.orders, order_fact)
+    return store.read_orders()
 
 
 def incremental_run(store: MartStore, stg: Staged, job_id: str, loaded_at: dt.datetime,
@@ -62,18 +79,18 @@ def incremental_run(store: MartStore, stg: Staged, job_id: str, loaded_at: dt.da
     new_items = incremental.item_fact_increment(item_mark, stg.items, stg.orders, stg.products,
                                                 cost, job_id, loaded_at)
     if item_mark.loads_everything:
-        store.items.overwrite(new_items)
+        store.replace(store.items, new_items)
     elif not new_items.isEmpty():
-        store.items.upsert(new_items, "order_item_id")
+        store.upsert(store.items, new_items, "order_item_id")
 
     order_mark = incremental.mark_of(store.read_orders())
-    new_orders = incremental.order_fact_increment(order_mark, stg.orders, store.items.read(),
+    new_orders = incremental.order_fact_increment(order_mark, stg.orders, store.read_items(),
                                                   job_id, loaded_at)
     if order_mark.loads_everything:
-        store.orders.overwrite(new_orders)
+        store.replace(store.orders, new_orders)
     elif not new_orders.isEmpty():
-        store.orders.upsert(new_orders, "order_id")
-    return store.orders.read()
+        store.upsert(store.orders, new_orders, "order_id")
+    return store.read_orders()
 
 
 def _raw_batch(raw: RawTables, before: dt.datetime | None) -> dict[str, DataFrame]:

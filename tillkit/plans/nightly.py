@@ -99,7 +99,7 @@ def nightly_build(spark: SparkSession, data_dir: str, root: str, seeds_landing:
         store = MartStore(spark, f"{root}/marts")
         stamp = _now().replace(microsecond=0)
         incremental_run(store, stg, invocation, stamp, full=full_refresh)
-        items, orders = store.items.read(), store.orders.read()
+        items, orders = store.read_items(), store.read_orders()
         for name, df in (("fact_order_items", items), ("fact_orders", orders)):
             nodes.add(name, "model", "success", "MERGE", df.where(F.col("job_id") == invocation)
                       .count(), time.time() - t, f'"marts"."{name}"', "incremental", full_refresh)

@@ -16,12 +16,14 @@ expire; a Parquet folder has no transactional delete.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -74,22 +76,37 @@ class StoredTable:
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
-    def current_version(self) -> int | None:
+    _COMMIT_SCHEMA = "version long, committed_at timestamp_ntz, schema string"
+
+    def _latest_commit(self):
         try:
-            row = self.spark.read.schema("version long, committed_at timestamp_ntz").json(
-                self._commits).agg(F.max("version")).first()
+            return (self.spark.read.schema(self._COMMIT_SCHEMA).json(self._commits)
+                    .orderBy(F.col("version").desc()).limit(1).first())
         except AnalysisException:
             return None
-        return None if row is None or row[0] is None else int(row[0])
+
+    def current_version(self) -> int | None:
+        commit = self._latest_commit()
+        return None if commit is None else int(commit["version"])
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def read(self, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
+        """The rows of a committed version (the newest by default), with its recorded schema.
+
+        The schema is kept in the commit, so a version with no rows (a partitioned
+        write of nothing leaves no data files) still reads as an empty table.
+        """
         if version is None:
+            commit = self._latest_commit()
+        else:
+            commit = (self.spark.read.schema(self._COMMIT_SCHEMA).json(self._commits)
+                      .where(F.col("version") == version).first())
+        if commit is None:
             raise FileNotFoundError(f"no committed version at {self.path}")
-        return self.spark.read.parquet(f"{self.path}/v{version}")
+        schema = StructType.fromJson(json.loads(commit["schema"]))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/v{commit['version']}")
 
     def overwrite(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns the version number."""
@@ -99,9 +116,12 @@ class StoredTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/v{version}")
+        # Stored field order: data columns, then partition columns (as Spark reads them).
+        fields = [f for f in df.schema.fields if f.name not in (partition_by or [])] + \
+            [df.schema[c] for c in (partition_by or [])]
         commit = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version long, committed_at timestamp_ntz")
+            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+              StructType(fields).json())], self._COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits)
         return version
 
@@ -126,6 +146,41 @@ class StoredTable:
         return self.overwrite(merged, partition_by)
 
 
+    def upsert_partitions(self, batch: DataFrame, key: str, partition_col: str) -> None:
+        """Upsert like :meth:`upsert`, rewriting only the partitions the batch touches.
+
+        The table must be partitioned by ``partition_col``. Touched partitions are
+        those the batch writes to and those holding stored rows with a batch key.
+        They are merged, materialised (so the write does not read its own target)
+        and replaced in place by dynamic partition overwrite; the rest of the table
+        is not read beyond its key and partition columns, nor written. If a touched
+        partition would end up empty, which an in-place overwrite cannot express,
+        the whole table is written as a new version instead. Replacing partitions
+        in place is not atomic across partitions; rerunning the same batch after a
+        failure gives the same table, because the merge only depends on the batch.
+        """
+        if not self.exists():
+            self.overwrite(batch, [partition_col])
+            return
+        stored = self.read()
+        rows = batch.select(*stored.columns)
+        keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
+        held = stored.select(key, partition_col).join(keys, key, "left_semi").select(partition_col)
+        # One value per touched partition (for facts: per calendar month).
+        touched = [r[0] for r in rows.select(partition_col).union(held).distinct().collect()]
+        known = [v for v in touched if v is not None]
+        where = F.col(partition_col).isin(known) if known else F.lit(False)
+        if len(known) < len(touched):
+            where = where | F.col(partition_col).isNull()
+        merged = cut_lineage(stored.where(where).join(keys, key, "left_anti").unionByName(rows))
+        present = {r[0] for r in merged.select(partition_col).distinct().collect()}
+        if set(touched) - present:
+            self.overwrite(stored.join(keys, key, "left_anti").unionByName(rows), [partition_col])
+            return
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(f"{self.path}/v{self.current_version()}"))
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Rebuild a stored table in full and return a plan over the stored rows."""
     table = StoredTable(spark, path)
