@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _LOCAL_ROOTS: dict[int, str] = {}
+# Target rows per written file when a partitioned table is rewritten in place.
+ROWS_PER_FILE = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -177,7 +179,12 @@ class StoredTable:
         if set(touched) - present:
             self.overwrite(stored.join(keys, key, "left_anti").unionByName(rows), [partition_col])
             return
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Route each partition to a few tasks (more for big ones), so a partition is
+        # written as a few files rather than one small file per task.
+        per_partition = max(1, -(-merged.count() // (ROWS_PER_FILE * max(1, len(touched)))))
+        laid_out = merged.repartition(F.col(partition_col),
+                                      F.pmod(F.xxhash64(key), F.lit(per_partition)))
+        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(f"{self.path}/v{self.current_version()}"))
 
 
