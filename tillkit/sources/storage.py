@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _LOCAL_ROOTS: dict[int, str] = {}
-# Target rows per written file when a partitioned table is rewritten in place.
-ROWS_PER_FILE = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -114,6 +112,9 @@ class StoredTable:
         """Write ``df`` as the next version and commit it; returns the version number."""
         current = self.current_version()
         version = 0 if current is None else current + 1
+        if partition_by:
+            # One task per partition value where it fits; AQE splits larger ones.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -179,11 +180,8 @@ class StoredTable:
         if set(touched) - present:
             self.overwrite(stored.join(keys, key, "left_anti").unionByName(rows), [partition_col])
             return
-        # Route each partition to a few tasks (more for big ones), so a partition is
-        # written as a few files rather than one small file per task.
-        per_partition = max(1, -(-merged.count() // (ROWS_PER_FILE * max(1, len(touched)))))
-        laid_out = merged.repartition(F.col(partition_col),
-                                      F.pmod(F.xxhash64(key), F.lit(per_partition)))
+        # One task per partition value where it fits; AQE splits larger ones.
+        laid_out = merged.hint("rebalance", partition_col)
         (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(f"{self.path}/v{self.current_version()}"))
 
