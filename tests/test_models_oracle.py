@@ -30,6 +30,7 @@ CASES = [
     (models.order_subtotal_reconciliation, models.ORDER_SUBTOTAL_RECONCILIATION_SQL),
     (models.store_product_mix, models.STORE_PRODUCT_MIX_SQL),
     (models.customer_cohort_retention, models.CUSTOMER_COHORT_RETENTION_SQL),
+    (models.basket_size_by_store, models.BASKET_SIZE_BY_STORE_SQL),
 ]
 
 

@@ -221,3 +221,21 @@ def customer_cohort_retention(stg_orders: DataFrame) -> DataFrame:
     offset = (F.months_between("month_start", "cohort_month")).cast("int")
     return with_cohort.groupBy("cohort_month", offset.alias("months_since_first")).agg(
         F.count(F.lit(1)).cast(LongType()).alias("active_customers"))
+
+
+def basket_size_by_store(stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Orders per store by how many distinct products they hold (0 for orders without items).
+
+    An order id counts once per store it was recorded under. Product counts per
+    order are a two-step aggregation, so a large catering order costs no more than
+    its distinct products.
+    """
+    order_stores = stg_orders.select("order_id", "store_id").where(
+        F.col("order_id").isNotNull()).distinct()
+    per_order = stg_items.where(F.col("product_id").isNotNull()) \
+        .select("order_id", "product_id").distinct() \
+        .groupBy("order_id").agg(F.count(F.lit(1)).cast(LongType()).alias("n_products"))
+    sized = order_stores.join(per_order, "order_id", "left") \
+        .withColumn("n_products", F.coalesce("n_products", F.lit(0).cast(LongType())))
+    return sized.groupBy("store_id", "n_products").agg(
+        F.count(F.lit(1)).cast(LongType()).alias("orders"))

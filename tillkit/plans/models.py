@@ -144,6 +144,11 @@ def store_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.store_product_mix(stg.items, stg.orders, stg.products)
 
 
+def basket_size_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    stg = staged(spark, data_dir)
+    return metrics.basket_size_by_store(stg.items, stg.orders)
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.customer_cohort_retention(staged(spark, data_dir).orders)
 
@@ -273,3 +278,11 @@ SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS INTEGER) AS mont
        count(*) AS active_customers
 FROM c GROUP BY 1, 2
 """)
+
+BASKET_SIZE_BY_STORE_SQL = with_facts_sql("""
+, os AS (SELECT DISTINCT order_id, store_id FROM stg_orders WHERE order_id IS NOT NULL),
+po AS (SELECT order_id, count(DISTINCT product_id) AS n FROM stg_order_items
+       WHERE product_id IS NOT NULL GROUP BY order_id)
+SELECT os.store_id, coalesce(po.n, 0) AS n_products, count(*) AS orders
+FROM os LEFT JOIN po ON os.order_id = po.order_id GROUP BY 1, 2
+""")
