@@ -27,19 +27,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _byte_codes(fold_case: bool) -> np.ndarray:
+#: Bytes that part words: white space, or everything in ASCII but letters.
+BREAKS = {False: np.isin(np.arange(256), SPACES),
+          True: np.array([b < 128 and not chr(b).isalpha() for b in range(256)])}
+
+
+def byte_codes(fold_case: bool, letters: bool = False) -> np.ndarray:
+    """A 64-bit code for each byte, 0 for those that part words."""
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    codes[SPACES] = 0
+    codes[BREAKS[letters]] = 0
     if fold_case:
         codes[65:91] = codes[97:123]
     return codes
 
 
-CODES = {fold: _byte_codes(fold) for fold in (False, True)}
-IS_SPACE = np.zeros(256, bool)
-IS_SPACE[SPACES] = True
-
-
 @dataclass
 class Words:
     """Words of consecutive texts: text ``i`` owns words ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -76,11 +77,16 @@ def text_slices(column: pa.Array | pa.ChunkedArray,
         done += len(chunk)
 
 
-def split_words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Iterator[Words]:
-    """The words of every text of ``column``, slice by slice; ``fold_case`` equates A-Z and a-z."""
+def split_words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False,
+                letters: bool = False) -> Iterator[Words]:
+    """The words of every text of ``column``, slice by slice.
+
+    ``fold_case`` equates A-Z and a-z; ``letters`` takes runs of letters as words instead.
+    """
+    codes = byte_codes(fold_case, letters)
     for first, data, offsets in text_slices(column):
         solid = np.zeros(len(data) + 1, bool)
-        solid[:-1] = ~IS_SPACE[data]
+        solid[:-1] = codes[data] != 0
         begins = solid[:-1].copy()
         begins[1:] &= ~solid[:-2]
         at_start = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -97,7 +103,7 @@ def split_words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False) ->
             power = np.cumprod(power, dtype=np.uint64)
             word = np.repeat(np.arange(len(start)), length)
             inside = np.flatnonzero(solid[:-1])
-            terms = CODES[fold_case][data[inside]] * power[inside - start[word]]
+            terms = codes[data[inside]] * power[inside - start[word]]
             firsts = np.concatenate(([0], np.cumsum(length)[:-1]))
             hashes = mix(np.add.reduceat(terms, firsts) + length.astype(np.uint64))
         else:
