@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillkit.llm.mixing import cycled_weights, mix_sources
 from tillkit.llm.ngram_join import ngram_join
 from tillkit.llm.packing import pack_documents
 from tillkit.llm.quality import quality_rules
+from tillkit.llm.secrets import BASE_RULES, scan_secrets
 from tillkit.llm.tables import read_table
 from tillkit.llm.toxicity import THRESHOLD, toxicity_scores
 
@@ -48,3 +49,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of at most 4096 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"),
                           os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def _joined_spans(findings: Column) -> Column:
+    spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+    return F.array_join(spans, ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    base = [rule.kind for rule in BASE_RULES]
+    found = scan_secrets(read_table(spark, data_dir, "documents"))
+    of = lambda kinds: F.filter("findings", lambda f: f["kind"].isin(kinds))
+    return found.select(
+        "doc_id", *[F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(_joined_spans(of(base)), 256).alias("base_sha256"), _joined_spans(F.col("findings")).alias("spans"))
