@@ -71,29 +71,48 @@ def _thresholds(sized: DataFrame, sources: DataFrame) -> DataFrame:
     return state.select("source", (F.col("low") + F.when(nearer, F.col("width")).otherwise(0)).alias("cut"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, most_repeats: int = 3) -> DataFrame:
-    """doc_id, source, size, source_size, target, ``repeats`` and ``taken`` of each row of ``docs``.
-
-    ``weights`` gives a positive weight for each source (null is a source too). ``repeats``
-    is how often the mix takes the document and ``taken`` the words that makes. Null and
-    empty texts have size 0. Equal rows share a hash and are taken alike.
-    """
+def _sized(docs: DataFrame, *columns) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     key = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text"), 64 - KEY_BITS)
-    sized = written(docs.select("doc_id", "source", size.alias("size"), key.alias("key")), "mix-sizes")
+    return docs.select(*columns, "source", size.alias("size"), key.alias("key"))
+
+
+def _plan(sized: DataFrame, weights: DataFrame, most_repeats: int) -> DataFrame:
+    """A row per source: its size, target, whole repeats and the threshold for one more."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = totals.join(weights.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))).drop("named")
-    aimed = targets(weighed, most_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    aimed = cut_lineage(aimed.withColumn("whole", whole)
+    aimed = cut_lineage(targets(weighed, most_repeats).withColumn("whole", whole)
                         .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")))
     cuts = _thresholds(sized, aimed.where("budget > 0"))
     plan = aimed.join(cuts.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
-    plan = plan.withColumnRenamed("source", "named").select("named", "source_size", "target", "whole", "cut")
+    return written(plan.select(F.col("source").alias("named"), "source_size", "target", "whole", "cut"), "mix-plan")
+
+
+def _taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
     repeats = F.col("whole") + F.when(F.col("key") < F.coalesce("cut", F.lit(0)), 1).otherwise(0)
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("named")))
-            .select("doc_id", "source", "size", "source_size", "target", repeats.cast("int").alias("repeats"),
-                    (repeats * F.col("size")).cast("long").alias("taken")))
+            .withColumn("repeats", repeats.cast("int")))
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, most_repeats: int = 3) -> DataFrame:
+    """doc_id, source, size, source_size, target, ``repeats`` and ``taken`` of each row of ``docs``.
+
+    ``weights`` gives a positive weight for each source (null is a source too). ``repeats``
+    is how often the mix takes the document and ``taken`` the words that makes. Null and
+    empty texts have size 0. Equal rows share a hash and are taken alike.
+    """
+    sized = written(_sized(docs, "doc_id"), "mix-sizes")
+    return _taken(sized, _plan(sized, weights, most_repeats)).select(
+        "doc_id", "source", "size", "source_size", "target", "repeats",
+        (F.col("repeats") * F.col("size")).cast("long").alias("taken"))
+
+
+def mixed_rows(docs: DataFrame, weights: DataFrame, most_repeats: int = 3) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them; see :func:`mix_sources`."""
+    plan = _plan(written(_sized(docs), "mix-sizes"), weights, most_repeats)
+    whole_rows = _sized(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return _taken(whole_rows, plan).select(F.explode(F.array_repeat("row", F.col("repeats"))).alias("row")).select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:

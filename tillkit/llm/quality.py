@@ -116,3 +116,19 @@ def quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     return (scored.withColumn("base_failed", failed)
             .withColumn("quality_score", 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), "z")))))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= MIN_PROBABILITY)).drop("z"))
+
+
+def good_rows(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_rules` keeps, with all their columns."""
+    weights, slope, offset = fit_quality(docs, labels, sample_rows)
+    least = float(np.log(MIN_PROBABILITY / (1 - MIN_PROBABILITY)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in split_words(batch["text"]):
+                counts = _statistics(words)
+                z = slope * logits(_features(words), weights, SCALE) + offset
+                kept = ((counts[:, 0] >= MIN_WORDS) & (100 * counts[:, 4] <= MAX_REPEATED_PERCENT * counts[:, 0])
+                        & (z >= least))
+                yield batch.slice(words.first_row, len(words)).filter(pa.array(kept))
+    return docs.mapInArrow(run, docs.schema)

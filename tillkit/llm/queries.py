@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tillkit.llm.mixing import cycled_weights, mix_sources
 from tillkit.llm.ngram_join import ngram_join
 from tillkit.llm.packing import pack_documents
+from tillkit.llm.pages import main_texts
 from tillkit.llm.quality import quality_rules
 from tillkit.llm.secrets import BASE_RULES, scan_secrets
 from tillkit.llm.tables import read_table
 from tillkit.llm.toxicity import THRESHOLD, toxicity_scores
+from tillkit.llm.vectors import near_duplicate_vectors
 
 
 def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(_joined_spans(of(base)), 256).alias("base_sha256"), _joined_spans(F.col("findings")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return (main_texts(read_table(spark, data_dir, "pages"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more, and its component."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least=0.95)
