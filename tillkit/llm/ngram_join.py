@@ -14,7 +14,7 @@ Work is kept in proportion to the input like this:
 - in each list all members first meet one leader. Only members that are still in
   different classes are compared further, in blocks, so a group of near copies costs
   links in proportion to its size and not to its square;
-- a distance bound on 64 bucket counts per set drops nearly all pairs that cannot link
+- a distance bound on bucket counts of each set drops nearly all pairs that cannot link
   before the exact sets are read.
 
 Defined results: null or empty texts have no n-grams and link with nothing; a text of
@@ -37,7 +37,7 @@ from tillkit.llm.components import connected_components
 from tillkit.llm.tables import written
 from tillkit.llm.text_arrays import mix, ngram_hashes, split_words
 
-BUCKETS = 64
+BUCKETS = 384
 BLOCK = 512
 SUBSET_LIMIT = 1000  # sizes whose sets have more subsets than this are always large
 
@@ -205,7 +205,7 @@ def ngram_join(docs: DataFrame, n: int = 5, min_percent: int = 80, id_col: str =
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # A slice of the hash space wide enough for a typical set to show its lack of partners.
-    part = min(1.0, 1.5 * (1 - min_percent / 100) + 0.05)
+    part = 1.1 - min_percent / 100 if min_percent > 10 else 1.0
     profiles = written(texts.mapInArrow(
         _profiles(n, min(int(part * 2**64), 2**64 - 1)),
         "id long, size long, print_a long, print_b long, sampled array<long>"), "ngram-profiles")
