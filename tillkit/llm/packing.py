@@ -25,39 +25,40 @@ from tillkit.llm.text_arrays import text_slices
 CACHED_WORDS = 400_000
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-    return Tokenizer.from_file(path)
-
-
 class WordIds:
     """Token ids of texts through a bounded cache of words, as little-endian 32-bit numbers.
 
     For tokenizers that drop white space and never join across it, a text's ids are those
-    of its words in a row.
+    of its words in a row. Once the cache is full, other words are encoded for each slice.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = _tokenizer(path), {}
+        from tokenizers import Tokenizer
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         parted = [t.split() for t in texts]
-        new = set().union(*parted).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = set().union(*parted)
-        new = sorted(new)
+        new = sorted(set().union(*parted).difference(self.known))
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return [b"".join(map(self.known.__getitem__, words)) for words in parted]
+        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded)}
+        known = self.known
+        if len(known) + len(fresh) <= CACHED_WORDS:
+            known.update(fresh)
+            return [b"".join(map(known.__getitem__, words)) for words in parted]
+        return [b"".join([known.get(w) or fresh.get(w, b"") for w in words]) for words in parted]
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    """One cache for all tasks of a worker process."""
+    return WordIds(path)
 
 
 def _pieces(path: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(path)
+        words = _word_ids(path)
         for batch in batches:
             for first, data, offsets in text_slices(batch["text"]):
                 texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
