@@ -137,3 +137,18 @@ def test_uniform_negatives_double_the_pairs_and_repeat(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     neg = a.where("target = 0.0").collect()
     assert all(0 <= r.order_idx < 3 and 0 <= r.item_idx < 3 for r in neg)
+
+
+def test_an_order_prefers_the_held_out_item_of_its_kind(spark):
+    # Made-up purchases: orders hold two of the four items of one kind.
+    rows = [(o, (o % 2) * 4 + j) for o in range(240) for j in ((o // 2) % 4, (o // 2 + 1 + o // 8 % 3) % 4)]
+    factors = embeddings.train_factors(spark.createDataFrame(rows, "order_idx long, item_idx long"), dim=4)
+    items = {r.item_idx: np.array(r.vector) for r in factors.items.collect()}
+    right = total = 0
+    for r in factors.orders.collect():
+        scores = {i: float(np.dot(r.vector, v)) for i, v in items.items()}
+        held_out = [scores[i] for i in scores if i // 4 == r.order_idx % 2 and (r.order_idx, i) not in rows]
+        other = [scores[i] for i in scores if i // 4 != r.order_idx % 2]
+        right += sum(a > b for a in held_out for b in other)
+        total += len(held_out) * len(other)
+    assert right / total > 0.95

@@ -114,3 +114,25 @@ def test_fact_streams_equal_latest_versions(spark, sf0001, restart):
     assert want_orders.select(*cols_o).exceptAll(got_o).count() == 0
     assert got_i.exceptAll(want_items.select(*cols_i)).count() == 0
     assert want_items.select(*cols_i).exceptAll(got_i).count() == 0
+
+
+def test_moved_items_leave_their_old_order(spark):
+    """Made-up rows: item I1 moves to order O2 and item I2 to an order that nobody sent."""
+    root = fresh_dir()
+    o_src, i_src, state, ck = (os.path.join(root, p) for p in ("orders", "items", "state", "ck"))
+    day = dt.datetime(2024, 1, 1)
+    order = "id string, customer string, ordered_at timestamp_ntz, store_id string, subtotal bigint, " \
+            "tax_paid bigint, order_total bigint, loaded_at timestamp_ntz"
+    item = "id string, order_id string, sku string, loaded_at timestamp_ntz"
+    spark.createDataFrame([(o, "C", day, "S", 100, 0, 100, day) for o in ("O1", "O2")], order).write.parquet(o_src)
+    spark.createDataFrame([(i, "O1", "P", day) for i in ("I1", "I2", "I3")], item).write.parquet(i_src)
+    products = spark.createDataFrame([("P", "pie", "sandwich", 100, "a pie")],
+                                     "sku string, name string, type string, price bigint, description string")
+    supplies = spark.createDataFrame([], "id string, name string, cost bigint, perishable boolean, sku string")
+    facts.stream_facts(spark, o_src, i_src, products, supplies, state, ck)
+    later = day + dt.timedelta(days=1)
+    spark.createDataFrame([("I1", "O2", "P", later), ("I2", "unsent", "P", later)], item) \
+        .write.mode("append").parquet(i_src)
+    st = facts.stream_facts(spark, o_src, i_src, products, supplies, state, ck)
+    assert {(r.order_item_id, r.order_id) for r in st.read("item_fact").collect()} == {("I1", "O2"), ("I3", "O1")}
+    assert {r.order_id: int(r.order_items_subtotal) for r in st.read("order_fact").collect()} == {"O1": 1, "O2": 1}

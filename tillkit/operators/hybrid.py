@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from tillkit.operators.pairs import pair_with_bounded
-from tillkit.sources.storage import cut_lineage
+from tillkit.sources.storage import stored_once
 
 DEFAULT_WEIGHTS = {"cf": 0.4, "content": 0.3, "rules": 0.2, "pop": 0.1}
 MIN_SUPPORT = 0.005
@@ -139,10 +139,19 @@ def association_rules(itemsets: DataFrame, n_orders: int, min_lift: float = MIN_
         (F.col("n_xy") / F.col("n_x").cast(DoubleType())).alias("confidence"),
         (F.col("n_xy") / F.col("n_x").cast(DoubleType()) * F.lit(float(n_orders))
          / F.col("n_y")).alias("lift"))
+    rules = stored_once(rules)
     lo, hi = _scalars(rules, F.min("lift"), F.max("lift"))
     return rules.withColumn("lift_norm", min_max_scaled("lift", lo, hi))
 
 
+def mined_rules(baskets: DataFrame, min_support: float = MIN_SUPPORT,
+                min_lift: float = MIN_LIFT) -> DataFrame:
+    """Association rules of stored ``baskets``; itemsets are mined once and stored."""
+    n_orders = baskets.count()
+    itemsets = stored_once(frequent_itemsets(baskets, min_support, n_orders))
+    return association_rules(itemsets, n_orders, min_lift)
+
+
 def item_content_features(named: DataFrame) -> DataFrame:
     """``(item, price_z, is_food, is_drink)`` from each item's row with the smallest product_id."""
     attrs = named.groupBy("item").agg(F.min_by(
@@ -217,14 +226,12 @@ class HybridModel:
 
 def fit_hybrid(item_fact: DataFrame, min_support: float = MIN_SUPPORT,
                min_lift: float = MIN_LIFT) -> HybridModel:
-    """Fit the four model tables; the named item rows are materialised once for all four."""
-    named = cut_lineage(named_items(item_fact).select(
+    """Fit the four model tables; item rows, baskets, itemsets and rules are each computed once."""
+    named = stored_once(named_items(item_fact).select(
         "order_id", "item", "product_id", "product_price", "is_food_item", "is_drink_item"))
-    baskets = order_baskets(named)
-    n_orders = baskets.count()
-    itemsets = frequent_itemsets(baskets, min_support, n_orders)
-    return HybridModel(item_popularity(named), item_cf_similarity(baskets),
-                       association_rules(itemsets, n_orders, min_lift), item_content_features(named))
+    baskets = stored_once(order_baskets(named))
+    return HybridModel(item_popularity(named), stored_once(item_cf_similarity(baskets)),
+                       mined_rules(baskets, min_support, min_lift), item_content_features(named))
 
 
 def _weights(weights: dict | None) -> dict:
@@ -303,7 +310,7 @@ def hybrid_recommend(model: HybridModel, requests: DataFrame, top_n: int = 5,
     reqs = _request_frame(model, requests).withColumn(
         "_k", F.lit(top_n) + F.size("basket") + F.when(F.col("anchor").isNotNull(), 1).otherwise(0))
     # Read twice below (ranking and final scores); bounded by (anchors + 1) x items.
-    base = cut_lineage(anchor_scores(model, reqs, weights))
+    base = stored_once(anchor_scores(model, reqs, weights))
     order = [F.round("base", SCORE_DECIMALS).desc(), F.col("sales").desc(), F.col("item").asc()]
     ranked = base.withColumn("_r", F.row_number().over(
         Window.partitionBy("anchor").orderBy(*order)))

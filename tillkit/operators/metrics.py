@@ -190,19 +190,20 @@ def store_product_mix(stg_items: DataFrame, stg_orders: DataFrame,
                       stg_products: DataFrame) -> DataFrame:
     """Units by kind (food, drink, other or unknown product) and price revenue per store and month.
 
-    Items meet every row of their order (as in the item fact), so a re-sent order
-    counts in the month of each of its versions.
+    An order counts in the store and month of its version with the latest order time, and
+    an item id once, however often either was sent. Items without an id are left out.
     """
-    orders = stg_orders.select("order_id", "store_id",
-                               period_start("month").alias("month_start"))
+    orders = stg_orders.groupBy("order_id").agg(F.max(F.struct("ordered_at", "store_id")).alias("o")) \
+        .select("order_id", "o.*").select("order_id", "store_id", period_start("month").alias("month_start"))
+    items = stg_items.where(F.col("order_item_id").isNotNull()).groupBy("order_item_id") \
+        .agg(F.max(F.struct("order_id", "product_id")).alias("i")).select("i.*")
     products = stg_products.select("product_id", "product_price", "is_food_item", "is_drink_item")
-    rows = stg_items.select("order_id", "product_id").join(orders, "order_id") \
-        .join(products, "product_id", "left")
+    rows = items.join(orders, "order_id").join(products, "product_id", "left")
+    known = F.coalesce(F.col("is_food_item") | F.col("is_drink_item"), F.lit(False))
     return rows.groupBy("store_id", "month_start").agg(
         F.count_if(F.col("is_food_item")).cast(LongType()).alias("food_units"),
         F.count_if(F.col("is_drink_item")).cast(LongType()).alias("drink_units"),
-        F.count_if(~F.col("is_food_item") & ~F.col("is_drink_item")).cast(LongType())
-        .alias("other_units"),
+        F.count_if(~known).cast(LongType()).alias("other_units"),
         F.count_if(F.col("product_price").isNull()).cast(LongType()).alias("unpriced_units"),
         money_sum("product_price").alias("price_revenue"))
 

@@ -2,9 +2,9 @@
 
 :func:`pair_with_bounded` pairs every row of a large table with every row of a
 small one whose size is bounded by a catalog (products, requested anchors). The
-small side is counted first: under ``broadcast_limit`` rows it is broadcast and
-the large side streams past it without a shuffle; above it, both sides are split
-into hash blocks and joined block to block, so no single task holds either side.
+small side is stored and split into blocks, as many as its rows ask for, and joined
+block to block. Spark knows the stored table's bytes: under its broadcast threshold
+the large side streams past it without a shuffle, above it no task holds either side.
 
 :func:`dense_index` numbers the distinct values of a column 0..n-1 in ascending
 order without a single-partition window: values are range-partitioned, each
@@ -18,30 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillkit.sources.storage import cut_lineage
+from tillkit.sources.storage import cut_lineage, stored_once
 
-BROADCAST_LIMIT = 200_000
+BLOCK_ROWS = 1000
 
 
-def broadcast_if_small(df: DataFrame, rows: int | None = None,
-                       limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else left to the planner.
-
-    ``rows`` may be passed when already known; otherwise the rows are counted.
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
-
-
-def pair_with_bounded(large: DataFrame, bounded: DataFrame, broadcast_limit: int = BROADCAST_LIMIT,
-                      blocks: int = 64) -> DataFrame:
+def pair_with_bounded(large: DataFrame, bounded: DataFrame) -> DataFrame:
     """Every (large row, bounded row) combination; columns of both sides."""
-    n = bounded.count()
-    if n <= broadcast_limit:
-        return large.join(F.broadcast(bounded), how="cross")
-    # Too big to broadcast: replicate each large row once per block of the bounded side.
-    key = F.pmod(F.xxhash64(*[F.col(c) for c in bounded.columns]), F.lit(blocks))
-    right = bounded.withColumn("_block", key)
+    stored = stored_once(bounded)
+    blocks = max(1, -(-stored.count() // BLOCK_ROWS))
+    right = stored.withColumn("_block", F.pmod(F.xxhash64(*stored.columns), F.lit(blocks)).cast("int"))
     left = large.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     return left.join(right, "_block").drop("_block")
 

@@ -54,12 +54,10 @@ class RunLog:
     def append(self, rows: DataFrame) -> None:
         """Append rows in one write, creating the log first if it is missing."""
         self.init()
-        version = self.table.current_version()
-        conform(rows).write.mode("append").parquet(f"{self.table.path}/v{version}")
+        self.table.append(conform(rows))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(RUN_LOG).parquet(
-            f"{self.table.path}/v{self.table.current_version()}")
+        return self.table.read()
 
     def prune(self, today: dt.date, days: int = 90) -> DataFrame:
         """Rewrite the log without runs started before midnight ``days`` before ``today``."""

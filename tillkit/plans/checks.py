@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillkit.operators import quality
+from tillkit.operators import marts, quality
 from tillkit.plans.build import build_facts, staged, with_facts_sql
 from tillkit.sources.raw import RawTables, read_source
-from tillkit.sources.storage import cut_lineage
+from tillkit.sources.storage import stored_once
 
 STAGING_MODEL_NAMES = ("stg_customer", "stg_orders", "stg_order_items", "stg_products",
                        "stg_stores", "stg_supplies")
@@ -64,10 +64,11 @@ def check_textual_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31 declared checks over staging, full-build facts and the run log."""
     models = staging_models(spark, data_dir)
-    items, orders = build_facts(spark, data_dir)
-    # Several checks read each fact; materialise them once, as a build would.
-    models["fact_order_items"] = cut_lineage(items)
-    models["fact_orders"] = cut_lineage(orders)
+    # Several checks read each fact, and the order fact is summed from the stored item fact.
+    items = stored_once(build_facts(spark, data_dir)[0])
+    models["fact_order_items"] = items
+    models["fact_orders"] = stored_once(
+        marts.fact_orders(models["stg_orders"], marts.order_item_summary(items)))
     models["job_run_log"] = read_source(spark, data_dir, "job_run_log")
     return quality.check_suite(models)
 

@@ -16,7 +16,7 @@ from tillkit.operators import incremental, marts, metrics, staging
 from tillkit.plans.build import Staged, item_fact_from, run_stamp, staged_from
 from tillkit.sources.raw import RawTables
 from tillkit.sources.schemas import RAW_CUSTOMERS, RAW_STORES
-from tillkit.sources.storage import StoredTable, new_run_dir
+from tillkit.sources.storage import StoredTable, new_run_dir, stored_once
 
 FIRST_BATCH_END = dt.datetime(2025, 1, 1)
 
@@ -43,10 +43,10 @@ class MartStore:
         return df.withColumn(PARTITION, F.trunc(F.col("ordered_at").cast("date"), "month"))
 
     def replace(self, table: StoredTable, df: DataFrame) -> None:
-        table.overwrite(self._by_month(df), [PARTITION])
+        table.overwrite(self._by_month(df), PARTITION)
 
     def upsert(self, table: StoredTable, df: DataFrame, key: str) -> None:
-        table.upsert_partitions(self._by_month(df), key, PARTITION)
+        table.upsert(self._by_month(df), key, PARTITION)
 
     def read_items(self) -> DataFrame | None:
         return self.items.read().drop(PARTITION) if self.items.exists() else None
@@ -76,16 +76,16 @@ def incremental_run(store: MartStore, stg: Staged, job_id: str, loaded_at: dt.da
         return full_refresh(store, stg, job_id, loaded_at)
     cost = marts.product_supply_cost(stg.supplies)
     item_mark = incremental.mark_of(store.read_items())
-    new_items = incremental.item_fact_increment(item_mark, stg.items, stg.orders, stg.products,
-                                                cost, job_id, loaded_at)
+    new_items = stored_once(incremental.item_fact_increment(
+        item_mark, stg.items, stg.orders, stg.products, cost, job_id, loaded_at))
     if item_mark.loads_everything:
         store.replace(store.items, new_items)
     elif not new_items.isEmpty():
         store.upsert(store.items, new_items, "order_item_id")
 
     order_mark = incremental.mark_of(store.read_orders())
-    new_orders = incremental.order_fact_increment(order_mark, stg.orders, store.read_items(),
-                                                  job_id, loaded_at)
+    new_orders = stored_once(incremental.order_fact_increment(
+        order_mark, stg.orders, store.read_items(), job_id, loaded_at))
     if order_mark.loads_everything:
         store.replace(store.orders, new_orders)
     elif not new_orders.isEmpty():
@@ -175,10 +175,16 @@ class ReplayStore:
         self.order_changes = StoredTable(spark, f"{root}/order_fact_changes")
         self.progress = StoredTable(spark, f"{root}/progress")
 
-    def last_batch(self):
-        if not self.progress.exists():
-            return None
-        return self.progress.read().agg(F.max("last_batch")).first()[0]
+    def done(self):
+        """The last stored day and the versions of both change tables that hold it, or None."""
+        return self.progress.read().first() if self.progress.exists() else None
+
+    def facts(self) -> tuple[DataFrame, DataFrame]:
+        """Item and order fact after the last stored day."""
+        done = self.done()
+        return incremental.facts_from_changes(
+            self.item_changes.read(done["items_version"]).drop("load_month"),
+            self.order_changes.read(done["orders_version"]).drop("load_month"))
 
 
 def replay_by_load_day(spark: SparkSession, data_dir: str, store: ReplayStore,
@@ -189,8 +195,10 @@ def replay_by_load_day(spark: SparkSession, data_dir: str, store: ReplayStore,
     Batch *k* holds every raw row loaded before the midnight that ends day *k*.
     Each day's changes to both facts are stored as that day's partition of the
     change tables; the facts after any day are the latest change of each key up
-    to that day. A restart reads the stored changes, takes its marks from the facts
-    they fold into, and continues with the days after the last stored one.
+    to that day. The progress row is the only commit: it names the versions of both
+    tables that belong together, so changes stored by a run that stopped before it are
+    never read. A restart takes its marks from the facts the committed changes fold
+    into, and continues with the days after the last committed one.
     ``until`` stops the replay at rows landed before that time (whole days only).
     """
     if job_id is None:
@@ -205,44 +213,34 @@ def replay_by_load_day(spark: SparkSession, data_dir: str, store: ReplayStore,
                                       ("load_batch",))
     cost = marts.product_supply_cost(stg.supplies)
 
-    prior_items = store.item_changes.read().drop("load_month") \
-        if store.item_changes.exists() else None
-    prior_orders = store.order_changes.read().drop("load_month") \
-        if store.order_changes.exists() else None
-    item_start = order_start = None
-    after = store.last_batch()
-    if after is not None and prior_items is not None and prior_orders is not None:
-        item_fact, order_fact = incremental.facts_from_changes(prior_items, prior_orders)
-        item_start, order_start = incremental.mark_of(item_fact), incremental.mark_of(order_fact)
-    else:
-        after = None
+    item_start = order_start = after = None
+    done = store.done()
+    if done is not None:
+        after = done["last_batch"]
+        item_start, order_start = (incremental.mark_of(fact) for fact in store.facts())
 
     replay = incremental.replay_batches(orders_b, items_b, stg.products, cost, "load_batch",
                                         item_start, order_start, None, None, after,
                                         job_id, loaded_at)
-    # Item changes are stored before order changes, day partitions in one write each.
-    _append_changes(store.item_changes, replay.item_changes)
-    _append_changes(store.order_changes, replay.order_changes)
+    items_version = _add_changes(store.item_changes, replay.item_changes, done and done["items_version"])
+    orders_version = _add_changes(store.order_changes, replay.order_changes, done and done["orders_version"])
     last = orders_b.select("load_batch").union(items_b.select("load_batch")) \
         .agg(F.max("load_batch").alias("last_batch"))
-    store.progress.overwrite(last)
-    return incremental.facts_from_changes(store.item_changes.read().drop("load_month"),
-                                          store.order_changes.read().drop("load_month"))
+    store.progress.overwrite(last.withColumns({"items_version": F.lit(items_version),
+                                               "orders_version": F.lit(orders_version)}))
+    return store.facts()
 
 
-def _append_changes(table: StoredTable, changes: DataFrame) -> None:
-    """Store one replay's changes in one write, a folder per load month.
+def _add_changes(table: StoredTable, changes: DataFrame, onto: int | None) -> int:
+    """Store one replay's changes beside those of version ``onto``, a folder per load month.
 
     Every row keeps its ``load_batch`` day; month folders keep the file count
     proportional to months rather than days times tasks.
     """
-    month = (F.col("load_batch") / 30.4375).cast("int").alias("load_month")
-    laid_out = changes.withColumn("load_month", month).repartition("load_month")
-    if not table.exists():
-        table.overwrite(laid_out, partition_by=["load_month"])
-    else:
-        laid_out.write.mode("append").partitionBy("load_month").parquet(
-            f"{table.path}/v{table.current_version()}")
+    by_month = changes.withColumn("load_month", (F.col("load_batch") / 30.4375).cast("int"))
+    if onto is None:
+        return table.overwrite(by_month, "load_month")
+    return table.append(by_month, "load_month", onto)
 
 
 def incremental_replay_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:

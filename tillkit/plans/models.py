@@ -259,13 +259,17 @@ FROM fact_orders WHERE order_subtotal_raw IS DISTINCT FROM order_items_subtotal
 """)
 
 STORE_PRODUCT_MIX_SQL = with_facts_sql("""
+, one_order AS (SELECT * FROM stg_orders QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY ordered_at DESC NULLS LAST, store_id DESC NULLS LAST) = 1),
+one_item AS (SELECT * FROM stg_order_items WHERE order_item_id IS NOT NULL QUALIFY row_number() OVER (
+    PARTITION BY order_item_id ORDER BY order_id DESC NULLS LAST, product_id DESC NULLS LAST) = 1)
 SELECT o.store_id, CAST(date_trunc('month', o.ordered_at) AS DATE) AS month_start,
        count(*) FILTER (WHERE p.is_food_item) AS food_units,
        count(*) FILTER (WHERE p.is_drink_item) AS drink_units,
-       count(*) FILTER (WHERE NOT p.is_food_item AND NOT p.is_drink_item) AS other_units,
+       count(*) FILTER (WHERE NOT coalesce(p.is_food_item OR p.is_drink_item, false)) AS other_units,
        count(*) FILTER (WHERE p.product_price IS NULL) AS unpriced_units,
        CAST(sum(p.product_price) AS DECIMAL(38,2)) AS price_revenue
-FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
+FROM one_item i JOIN one_order o ON i.order_id = o.order_id
 LEFT JOIN stg_products p ON i.product_id = p.product_id
 GROUP BY 1, 2
 """)

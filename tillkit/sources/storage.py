@@ -5,12 +5,12 @@ never a machine-local temporary folder. A local session without that setting (a
 laptop or a test) gets a fresh temporary folder once, registered as its checkpoint
 folder; a cluster session without it is refused.
 
-A :class:`StoredTable` is a folder of immutable versions. Each write goes to a new
-``v<N>`` subfolder, and only after Spark has committed its files is a row appended
-to the table's ``_commits`` log. Readers take the newest committed version, so a
-job that dies mid-write leaves the previous version current, and a reader never
-reads the folder it is about to replace. Old versions are kept for the caller to
-expire; a Parquet folder has no transactional delete.
+A :class:`StoredTable` never changes a file. Each write goes to a folder of its own, and
+only after Spark has committed its files is a row appended to the table's ``_commits``
+log, naming the folders that make up the new version and the partitions of each that a
+later write replaced. Readers take the newest committed version, so a job that stops
+mid-write leaves the previous version whole, and its rerun starts from there. Old folders
+are kept for the caller to expire.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,69 +65,97 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in a new shared folder and return a plan that reads it.
+
+    For tables that later steps read more than once: they read only the columns they use,
+    and Spark knows the table's size when it plans their joins.
+    """
+    path = new_run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+MOST_WRITES = 32  # a version made of more folders is written anew as one
+
+
+def _part(partition_col: str) -> Column:
+    """A partition's value as text; the empty text is NULL, as in its folder's name."""
+    return F.coalesce(F.col(partition_col).cast("string"), F.lit(""))
+
+
 class StoredTable:
     """A versioned Parquet table at ``path``; see the module docstring."""
 
+    _COMMIT_SCHEMA = ("version long, committed_at timestamp_ntz, schema string, partition_col string, "
+                      "writes array<struct<folder: string, replaced: array<string>>>")
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.path}/_commits"
-
-    _COMMIT_SCHEMA = "version long, committed_at timestamp_ntz, schema string"
-
-    def _latest_commit(self):
+    def _commit(self, version: int | None = None):
+        """The commit of ``version``, by default the newest; None without any."""
         try:
-            return (self.spark.read.schema(self._COMMIT_SCHEMA).json(self._commits)
-                    .orderBy(F.col("version").desc()).limit(1).first())
+            commits = self.spark.read.schema(self._COMMIT_SCHEMA).json(f"{self.path}/_commits")
         except AnalysisException:
             return None
+        if version is not None:
+            commits = commits.where(F.col("version") == version)
+        return commits.orderBy(F.col("version").desc()).limit(1).first()
 
     def current_version(self) -> int | None:
-        commit = self._latest_commit()
+        commit = self._commit()
         return None if commit is None else int(commit["version"])
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a committed version (the newest by default), with its recorded schema.
-
-        The schema is kept in the commit, so a version with no rows (a partitioned
-        write of nothing leaves no data files) still reads as an empty table.
-        """
-        if version is None:
-            commit = self._latest_commit()
-        else:
-            commit = (self.spark.read.schema(self._COMMIT_SCHEMA).json(self._commits)
-                      .where(F.col("version") == version).first())
+        """The rows of a committed version (the newest by default), with its recorded schema."""
+        commit = self._commit(version)
         if commit is None:
             raise FileNotFoundError(f"no committed version at {self.path}")
         schema = StructType.fromJson(json.loads(commit["schema"]))
-        return self.spark.read.schema(schema).parquet(f"{self.path}/v{commit['version']}")
-
-    def overwrite(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and commit it; returns the version number."""
+        rows = None
+        for write in commit["writes"]:
+            part = self.spark.read.schema(schema).parquet(f"{self.path}/{write['folder']}")
+            if write["replaced"]:
+                part = part.where(~_part(commit["partition_col"]).isin(write["replaced"]))
+            rows = part if rows is None else rows.unionByName(part)
+        return rows
+
+    def _add(self, df: DataFrame, partition_col: str | None, kept: list[tuple[str, list[str]]]) -> int:
+        """Write ``df`` to a new folder and commit it together with the ``kept`` ones."""
         current = self.current_version()
         version = 0 if current is None else current + 1
-        if partition_by:
+        folder = f"v{version}-{uuid.uuid4().hex[:10]}"
+        fields = [f for f in df.schema.fields if f.name != partition_col]
+        if partition_col:
             # One task per partition value where it fits; AQE splits larger ones.
-            df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/v{version}")
-        # Stored field order: data columns, then partition columns (as Spark reads them).
-        fields = [f for f in df.schema.fields if f.name not in (partition_by or [])] + \
-            [df.schema[c] for c in (partition_by or [])]
+            df.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(f"{self.path}/{folder}")
+            fields.append(df.schema[partition_col])  # Spark reads partition columns last
+        else:
+            df.write.parquet(f"{self.path}/{folder}")
         commit = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-              StructType(fields).json())], self._COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(self._commits)
+            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), StructType(fields).json(),
+              partition_col, [*kept, (folder, [])])], self._COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
         return version
 
+    def overwrite(self, df: DataFrame, partition_col: str | None = None) -> int:
+        """Make ``df`` the table's next version; returns the version number."""
+        return self._add(df, partition_col, [])
+
+    def append(self, df: DataFrame, partition_col: str | None = None, onto: int | None = None) -> int:
+        """Commit ``df`` beside the rows of version ``onto`` (by default the newest)."""
+        commit = self._commit(onto)
+        if commit is None:
+            return self.overwrite(df, partition_col)
+        if len(commit["writes"]) >= MOST_WRITES:
+            return self.overwrite(self.read(onto).unionByName(df), partition_col)
+        return self._add(df, partition_col, [(w["folder"], w["replaced"]) for w in commit["writes"]])
+
     def create_if_missing(self, empty: DataFrame) -> bool:
         """Commit ``empty`` as version 0 unless a version exists; True if created."""
         if self.exists():
@@ -135,59 +163,29 @@ class StoredTable:
         self.overwrite(empty)
         return True
 
-    def upsert(self, batch: DataFrame, key: str, partition_by: list[str] | None = None) -> int:
-        """Replace stored rows whose ``key`` occurs in ``batch`` by the batch's rows.
+    def upsert(self, batch: DataFrame, key: str, partition_col: str | None = None,
+               also: DataFrame | None = None) -> int:
+        """Replace stored rows whose ``key`` occurs in ``batch`` or ``also`` by the batch's rows.
 
         The batch is not deduplicated: every batch row is kept, as an upsert by
-        delete-then-insert does. A missing table is created from the batch.
+        delete-then-insert does. A missing table is created from the batch. With a
+        ``partition_col``, only the partitions that the batch writes to or that hold a
+        replaced row are written, and one commit switches to all of them; a partition
+        that ends up empty is simply left out.
         """
-        if not self.exists():
-            return self.overwrite(batch, partition_by)
-        target = self.read()
-        keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-        merged = target.join(keys, key, "left_anti").unionByName(batch.select(*target.columns))
-        return self.overwrite(merged, partition_by)
-
-
-    def upsert_partitions(self, batch: DataFrame, key: str, partition_col: str) -> None:
-        """Upsert like :meth:`upsert`, rewriting only the partitions the batch touches.
-
-        The table must be partitioned by ``partition_col``. Touched partitions are
-        those the batch writes to and those holding stored rows with a batch key.
-        They are merged, materialised (so the write does not read its own target)
-        and replaced in place by dynamic partition overwrite; the rest of the table
-        is not read beyond its key and partition columns, nor written. If a touched
-        partition would end up empty, which an in-place overwrite cannot express,
-        the whole table is written as a new version instead. Replacing partitions
-        in place is not atomic across partitions; rerunning the same batch after a
-        failure gives the same table, because the merge only depends on the batch.
-        """
-        if not self.exists():
-            self.overwrite(batch, [partition_col])
-            return
+        commit = self._commit()
+        if commit is None:
+            return self.overwrite(batch, partition_col)
         stored = self.read()
-        rows = batch.select(*stored.columns)
-        keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
-        held = stored.select(key, partition_col).join(keys, key, "left_semi").select(partition_col)
+        rows = stored_once(batch.select(*stored.columns))
+        keys = rows.select(key) if also is None else rows.select(key).union(also.select(key))
+        keys = keys.where(F.col(key).isNotNull()).distinct()
+        if partition_col is None or len(commit["writes"]) >= MOST_WRITES:
+            return self.overwrite(stored.join(keys, key, "left_anti").unionByName(rows), partition_col)
+        part = _part(partition_col).alias("part")
+        held = stored.select(key, partition_col).join(keys, key, "left_semi").select(part)
         # One value per touched partition (for facts: per calendar month).
-        touched = [r[0] for r in rows.select(partition_col).union(held).distinct().collect()]
-        known = [v for v in touched if v is not None]
-        where = F.col(partition_col).isin(known) if known else F.lit(False)
-        if len(known) < len(touched):
-            where = where | F.col(partition_col).isNull()
-        merged = cut_lineage(stored.where(where).join(keys, key, "left_anti").unionByName(rows))
-        present = {r[0] for r in merged.select(partition_col).distinct().collect()}
-        if set(touched) - present:
-            self.overwrite(stored.join(keys, key, "left_anti").unionByName(rows), [partition_col])
-            return
-        # One task per partition value where it fits; AQE splits larger ones.
-        laid_out = merged.hint("rebalance", partition_col)
-        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(f"{self.path}/v{self.current_version()}"))
-
-
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a stored table in full and return a plan over the stored rows."""
-    table = StoredTable(spark, path)
-    table.overwrite(df)
-    return table.read()
+        touched = [r["part"] for r in rows.select(part).union(held).distinct().collect()]
+        merged = stored.where(part.isin(touched)).join(keys, key, "left_anti").unionByName(rows)
+        return self._add(merged, partition_col, [(w["folder"], sorted({*w["replaced"], *touched}))
+                                                 for w in commit["writes"]])
