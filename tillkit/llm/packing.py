@@ -16,36 +16,52 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillkit.llm.tables import written
 from tillkit.llm.text_arrays import text_slices
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000  # in each of two generations: about 200 MB a worker in all
+SLICE_BYTES = 8_000_000
 
 
 class WordIds:
-    """Token ids of texts through a bounded cache of words, as little-endian 32-bit numbers.
+    """Token ids of texts through a bounded cache of words.
 
     For tokenizers that drop white space and never join across it, a text's ids are those
-    of its words in a row. Once the cache is full, other words are encoded for each slice.
+    of its words in a row. A full cache becomes the older generation, from which words
+    that are met again return, so frequent words stay and rare ones go.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        parted = [t.split() for t in texts]
-        new = sorted(set().union(*parted).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded)}
-        known = self.known
-        if len(known) + len(fresh) <= CACHED_WORDS:
-            known.update(fresh)
-            return [b"".join(map(known.__getitem__, words)) for words in parted]
-        return [b"".join([known.get(w) or fresh.get(w, b"") for w in words]) for words in parted]
+        self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        missing = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in missing if w in older)
+        new = [w for w in missing if w not in known]
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
+        """The ids of each text, as little-endian 32-bit numbers; ``offsets`` part the texts."""
+        texts = pa.LargeStringArray.from_buffers(
+            len(offsets) - 1, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(data))
+        parted = pc.ascii_split_whitespace(texts)
+        words = parted.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        ids = [self.known[w] for w in distinct]
+        at = words.indices.to_numpy()
+        ends = np.cumsum(parted.value_lengths().to_numpy())
+        for lo, hi in zip(np.concatenate(([0], ends[:-1])), ends):
+            yield b"".join(map(ids.__getitem__, at[lo:hi].tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -60,10 +76,9 @@ def _pieces(path: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(path)
         for batch in batches:
-            for first, data, offsets in text_slices(batch["text"]):
-                texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+            for first, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 row, piece, length, crc = [], [], [], []
-                for i, ids in enumerate(words.encode(texts)):
+                for i, ids in enumerate(words.encode(data, offsets)):
                     ids += end
                     for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at:at + 4 * capacity]
