@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tillkit.llm.tables import written
 from tillkit.llm.text_arrays import text_slices
 
-CACHED_WORDS = 500_000  # in each of two generations: about 200 MB a worker in all
+CACHED_WORDS = 500_000  # in each of two generations: about 150 MB a worker in all
+ENCODED_WORDS = 5_000
 SLICE_BYTES = 8_000_000
 
 
@@ -46,8 +47,10 @@ class WordIds:
         missing = [w for w in words if w not in known]
         known.update((w, older[w]) for w in missing if w in older)
         new = [w for w in missing if w not in known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        for k in range(0, len(new), ENCODED_WORDS):  # an encoding takes far more memory than its ids
+            part = new[k:k + ENCODED_WORDS]
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
         """The ids of each text, as little-endian 32-bit numbers; ``offsets`` part the texts."""
