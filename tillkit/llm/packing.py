@@ -73,11 +73,11 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def _pieces(path: str, capacity: int, end_id: int):
+def _pieces(path: str, capacity: int, end_id: int, keep_words: bool = True):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(path)
+        words = _word_ids(path) if keep_words else WordIds(path)
         for batch in batches:
             for first, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 row, piece, length, crc = [], [], [], []
@@ -204,14 +204,18 @@ def _seated(places):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
+                   keep_words: bool = True) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
 
     A document is its text's token ids and ``end_id``; null and empty texts are the latter
     alone. ``tokenizer_path`` names a tokenizer file every executor can read.
+    With ``keep_words`` Python workers keep their word caches after a task: the next task is
+    faster, but other steps of the session have less memory.
     """
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = written(docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_path, capacity, end_id), columns),
+    pieces = written(docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_path, capacity, end_id, keep_words),
+                                                            columns),
                      "packing-pieces")
     counted = pieces.groupBy("length").agg(F.count("*").alias("n")).collect()  # at most a row per length
     counts = np.zeros(capacity + 1, np.int64)
