@@ -27,6 +27,7 @@ CASES = [
     (models.customer_metrics, models.CUSTOMER_METRICS_SQL),
     (models.store_revenue_rollup, models.STORE_REVENUE_ROLLUP_SQL),
     (models.product_margin, models.PRODUCT_MARGIN_SQL),
+    (models.supply_cost_per_unit_trend, models.SUPPLY_COST_PER_UNIT_TREND_SQL),
     (models.order_subtotal_reconciliation, models.ORDER_SUBTOTAL_RECONCILIATION_SQL),
     (models.store_product_mix, models.STORE_PRODUCT_MIX_SQL),
     (models.customer_cohort_retention, models.CUSTOMER_COHORT_RETENTION_SQL),

@@ -159,6 +159,23 @@ def product_margin(item_fact: DataFrame) -> DataFrame:
     ).withColumn("margin", (F.col("price_revenue") - F.col("supply_cost")).cast(MONEY_SUM))
 
 
+def supply_cost_per_unit_trend(item_fact: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Supply cost per unit sold, per month of order and product type.
+
+    Units whose cost is unknown count as units but do not lower the cost per unit.
+    """
+    month = F.trunc("ordered_at", "month").alias("month_start")
+    per_product = item_fact.groupBy(month, "product_id").agg(
+        F.count(F.lit(1)).alias("sold"), F.count("supply_cost").alias("costed"),
+        F.sum("supply_cost").alias("cost"))
+    types = stg_products.groupBy("product_id").agg(F.max("product_type").alias("product_type"))
+    return (per_product.join(types, "product_id", "left").groupBy("month_start", "product_type")
+            .agg(F.sum("sold").alias("units"), F.sum("costed").alias("costed_units"),
+                 money_sum("cost").alias("supply_cost"))
+            .withColumn("supply_cost_per_unit", F.when(
+                F.col("costed_units") > 0, F.col("supply_cost").cast("double") / F.col("costed_units"))))
+
+
 def order_subtotal_reconciliation(order_fact: DataFrame) -> DataFrame:
     """Order rows whose recorded subtotal differs from the sum of their item prices."""
     raw, items = F.col("order_subtotal_raw"), F.col("order_items_subtotal")

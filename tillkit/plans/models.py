@@ -135,6 +135,10 @@ def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.product_margin(build_facts(spark, data_dir)[0])
 
 
+def supply_cost_per_unit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.supply_cost_per_unit_trend(build_facts(spark, data_dir)[0], staged(spark, data_dir).products)
+
+
 def order_subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.order_subtotal_reconciliation(_orders(spark, data_dir))
 
@@ -251,6 +255,14 @@ SELECT product_id, any_value(product_name) AS product_name, count(*) AS units,
 FROM fact_order_items GROUP BY 1
 """)
 
+SUPPLY_COST_PER_UNIT_TREND_SQL = with_facts_sql("""
+, types AS (SELECT product_id, max(product_type) AS product_type FROM stg_products GROUP BY 1)
+SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month_start, product_type, count(*) AS units,
+       count(supply_cost) AS costed_units, CAST(sum(supply_cost) AS DECIMAL(38,2)) AS supply_cost,
+       CAST(sum(supply_cost) AS DOUBLE) / nullif(count(supply_cost), 0) AS supply_cost_per_unit
+FROM fact_order_items LEFT JOIN types USING (product_id) GROUP BY 1, 2
+""")
+
 ORDER_SUBTOTAL_RECONCILIATION_SQL = with_facts_sql("""
 SELECT order_id, order_subtotal_raw, order_items_subtotal,
        CAST(order_subtotal_raw - order_items_subtotal AS DECIMAL(38,2)) AS difference,
