@@ -72,6 +72,21 @@ def test_secrets_are_found_once_per_version_and_redacted(spark, tmp_path):
     assert clean[2] == 'é [secret]" x' and clean[6] == "[secret] [secret]" and clean[4] == "token: short"
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made-up keys.
+    line = "MIIEvQ+/" * 8
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    texts = [f"a\n{begin}\n{headers}{line}\n{line}\nabc=\n{end}\nb", f"a {begin}\n{headers}{line}\n{line}\nabc=\nand more b",
+             f'a "{begin}\\n{line}\\nabc=\\n{end}\\n" b', f"a {begin} {line} {line} and b", f"a {begin} starts a key",
+             f"a {begin}\n" + f"{line}\n" * 5000 + f"{end} b", f"{begin}\n{line}\n{end}\nb\n{begin}\n{line}\n{end}"]
+    docs = _docs(spark, texts)
+    both = docs.join(scan_secrets(docs).select("doc_id", "findings"), "doc_id")
+    clean = {r[0]: r[1] for r in both.select("doc_id", redact(both["text"], both["findings"])).collect()}
+    assert clean == {0: "a\n[secret]\nb", 1: "a [secret]\nand more b", 2: 'a "[secret]\\n" b', 3: "a [secret] and b",
+                     4: "a [secret] starts a key", 5: "a [secret] b", 6: "[secret]\nb\n[secret]"}
+
+
 def test_mix_meets_targets(spark):
     docs = _docs(spark, [None, ""] + ["w " * (1 + i % 7) for i in range(3000)])
     rows = mix_sources(docs, cycled_weights(docs)).collect()

@@ -44,9 +44,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-#: Secrets with a published fixed form: key blocks, code host tokens and chat tokens.
+#: A private key from its BEGIN to its END line. Without an END line it goes as far as long runs of base 64 and lines
+#: of nothing else; line breaks may be escaped. Possessive repeats keep long keys off the matcher's stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:(?:[\s>\"',]|\\[rn])*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{40,}+"
+    r"|[A-Za-z0-9+/=]++(?=[\x20\t\"',]*+(?:[\r\n]|\\[rn]|\z))))*+)")
+#: Secrets with a published fixed form: private keys, code host tokens and chat tokens.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("code_host", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
 )
