@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pytest
 
 from tillkit.llm.chat import expand_replies, read_example, unescape
 from tillkit.llm.pages import main_texts
@@ -23,6 +24,18 @@ def test_main_text_leaves_template_out(spark):
     assert got[21] == got[22] == ""
 
 
+def _page_texts(spark, pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+@pytest.mark.parametrize("count", [1, 9, 12])
+def test_article_text_stays_however_often_it_is_repeated(spark, count):
+    page = "<body><p>Shop</p><article><h1>Soup {0}</h1><h2>Ingredients</h2><p>Leek</p></article>"
+    assert _page_texts(spark, [page.format(i) for i in range(count)]) == [f"Soup {i}\nIngredients\nLeek" for i in range(count)]
+
+
 def test_derived_records_link_to_their_source(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: 1\r\n\r\n<p>One</p><p>Two &lt;</p>"
     rows = [("<urn:uuid:1>", "http://a.example/", "2025-01-01T00:00:00Z", "sha1:GIVEN", bytearray(block)), (None,) * 5]
