@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tillkit.llm.chat import expand_replies, read_example, unescape
-from tillkit.llm.pages import main_texts
+from tillkit.llm.pages import main_texts, text_runs
 from tillkit.llm.vectors import near_duplicate_vectors
 from tillkit.llm.warc import derive_records
 
@@ -36,6 +36,22 @@ def test_article_text_stays_however_often_it_is_repeated(spark, count):
     assert _page_texts(spark, [page.format(i) for i in range(count)]) == [f"Soup {i}\nIngredients\nLeek" for i in range(count)]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='page no-sidebar'><article><p>Text</p></article></div>", "Text"),
+    ("<div class='sidebar'><article><p>Text</p></article></div>", "Text"),
+    ("<form id=all><p>Sign in</p><main><p>Text</p><div class=ad>Buy</div></main></form>", "Text"),
+    ("<article><header class='entry-header'><h1>Head</h1></header><p>Text</p></article>", "Head\nText"),
+    ("<article><div class='header'><h2>Head</h2></div><p>Text</p></article>", "Head\nText"),
+    ("<article><div class='promo'><h1>Head</h1></div><p>Text</p><div class='promo'>Buy</div></article>", "Head\nText"),
+    ("<div class=widget><article>Other</article></div><article>Text</article>", "Text"),
+    ("<div><p>Text</p></div><div id=comments><article>First!</article></div>", "Text"),
+])
+def test_names_do_not_discard_the_article(page, text):
+    runs = text_runs(page)
+    framed = any(main and not aside for _, _, main, aside in runs)
+    assert "\n".join(run for _, run, main, aside in runs if not aside and (main or not framed)) == text
+
+
 def test_derived_records_link_to_their_source(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: 1\r\n\r\n<p>One</p><p>Two &lt;</p>"
     rows = [("<urn:uuid:1>", "http://a.example/", "2025-01-01T00:00:00Z", "sha1:GIVEN", bytearray(block)), (None,) * 5]
