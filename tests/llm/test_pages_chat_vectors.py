@@ -34,6 +34,15 @@ def _page_texts(spark, pages):
 def test_article_text_stays_however_often_it_is_repeated(spark, count):
     page = "<body><p>Shop</p><article><h1>Soup {0}</h1><h2>Ingredients</h2><p>Leek</p></article>"
     assert _page_texts(spark, [page.format(i) for i in range(count)]) == [f"Soup {i}\nIngredients\nLeek" for i in range(count)]
+    assert _page_texts(spark, ["<body><div><p>One</p><p>text</p></div>"] * count) == ["One\ntext"] * count
+
+
+def test_each_layout_of_a_host_has_its_template(spark):
+    first = "<body><div><p>Sold by us</p><p>Body {0}</p><p>Sizes</p><p>Size {0}</p><p>Call us</p></div>"
+    second = "<body><div><p>Our news</p><table><tr><td>News {0}</table></div>"
+    pages = [first.format(i) for i in range(12)] + [second.format(i) for i in range(12)] + ["<body><h1>Not found</h1>"]
+    assert _page_texts(spark, pages) == ([f"Body {i}\nSizes\nSize {i}" for i in range(12)]
+                                         + [f"News {i}" for i in range(12)] + ["Not found"])
 
 
 @pytest.mark.parametrize("page, text", [
