@@ -7,9 +7,10 @@ import json
 import numpy as np
 import pytest
 
+from tillkit.llm import vectors
 from tillkit.llm.chat import expand_replies, read_example, unescape
 from tillkit.llm.pages import main_texts, text_runs
-from tillkit.llm.vectors import near_duplicate_vectors
+from tillkit.llm.vectors import near_duplicate_vectors, spread_centres
 from tillkit.llm.warc import derive_records
 
 
@@ -97,3 +98,21 @@ def test_vector_links_equal_all_pairs(spark):
     assert np.mean([got[i].n_links == n for i, n in enumerate(links)]) >= 0.9
     assert got[200].component_id == got[201].component_id == 200 and got[203].component_id == 202
     assert all(got[i].n_links == 0 and got[i].kept for i in range(300, 304))
+
+
+def test_all_vectors_are_compared_when_the_search_misses_links(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "graph_links", lambda nodes, *_: nodes.selectExpr("id a", "id b").limit(0))
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 150)
+    x = np.random.default_rng(7).normal(size=(600, 16))
+    x[597:] = x[:3] + 0.01  # three pairs, too few for a small sample to show
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in near_duplicate_vectors(rows).where("n_links > 0").collect()}
+    assert found == {0: 0, 1: 1, 2: 2, 597: 0, 598: 1, 599: 2}
+
+
+def test_near_copies_share_a_centre():
+    x = np.random.default_rng(8).normal(size=(700, 16))
+    x[100:600] = x[0] + 0.02 * x[100:600]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    centres = spread_centres(x, 0.95)
+    assert len(centres) == 200 and (x @ centres.T).max(1).min() >= 0.95

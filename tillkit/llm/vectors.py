@@ -1,12 +1,14 @@
 """Near-duplicate vectors through a robust-pruned flat neighbour graph.
 
-Vectors go to the shards of their nearest centres, so that shards overlap. Each shard
+Vectors go to the shards of their nearest centres, so that shards overlap. No two centres
+are alike enough to link, so that a group of near copies is not dealt over many shards. Each shard
 builds its part of the graph: from its nearest and some random others a vector keeps those
 that no kept neighbour is much closer to. The lists a vector gets in different shards are
 united. Every vector then searches its shards: greedily from several medoids, and on
 through everything within range once something is. A sample of vectors is compared with
 all others to measure recall; below the target the search is repeated with more overlap
-and more steps. Found pairs are kept by their cosine in double precision.
+and more steps, and at last all vectors are compared. Found pairs are kept by their cosine
+in double precision.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ MOST_CENTRES = 1 << 16    # bounds what is sent to every task: 32 MB for 64 dime
 PART_ROWS = 1500          # vectors of a shard that one task indexes
 NEIGHBOURS = 24
 MEDOIDS = 8
-AUDITED = 256
+AUDITED = 256             # vectors with links that show the recall
+MOST_AUDITED = 1 << 15    # vectors looked at to find so many
+BLOCK_ROWS = 2000         # vectors compared with as many others at once
 _VECTOR = "array<double>"
 
 log = logging.getLogger(__name__)
@@ -37,6 +41,20 @@ def _matrix(column) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
+def spread_centres(x: np.ndarray, least: float) -> np.ndarray:
+    """Rows of ``x`` of which no two have a cosine of ``least`` or more, and one is that near to each row left out."""
+    kept = x[:0]
+    for lo in range(0, len(x), 256):
+        block = x[lo:lo + 256]
+        block = block[(block @ kept.T < least).all(1)]
+        alike, live = block @ block.T >= least, np.ones(len(block), bool)
+        for k in range(len(block)):
+            if live[k]:
+                live[k + 1:] &= ~alike[k, k + 1:]
+        kept = np.concatenate([kept, block[live]])
+    return kept
+
+
 def _shards(centres: np.ndarray, overlap: int):
     """The shards of each vector: its nearest centres."""
     def run(batches):
@@ -91,8 +109,9 @@ def range_search(x: np.ndarray, links: np.ndarray, queries: np.ndarray, least: f
         go = (value >= least) | ((step < steps) & np.isfinite(value))
         active, best = active[go], best[go]
         open_[active, best] = -np.inf
-        for lo in range(0, len(active), 512):
-            q, b = active[lo:lo + 512], links[best[lo:lo + 512]]
+        some = max(1, (512 * 192) // links.shape[1])  # bounds the vectors held at once
+        for lo in range(0, len(active), some):
+            q, b = active[lo:lo + some], links[best[lo:lo + some]]
             new = np.isneginf(seen[q[:, None], b])
             alike = np.einsum("ik,ijk->ij", queries[q], x[b])
             i, j = np.nonzero(new)
@@ -140,12 +159,13 @@ def graph_links(nodes: DataFrame, least: float, overlap: int, steps: int) -> Dat
     picked = nodes.orderBy(F.xxhash64(F.lit("centre"), "id")).limit(count).select("vector").toArrow()
     if not picked.num_rows:
         return nodes.select(F.col("id").alias("a"), F.col("id").alias("b"))
-    placed = nodes.mapInArrow(_shards(_matrix(picked["vector"]), overlap), f"id long, vector {_VECTOR}, shard int")
+    centres = spread_centres(_matrix(picked["vector"]), least)
+    placed = nodes.mapInArrow(_shards(centres, overlap), f"id long, vector {_VECTOR}, shard int")
     sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     members = written(placed.join(sizes, "shard").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")),
                       "vector-shards")
     lists = (members.groupBy("shard", "part").applyInArrow(_graph, "id long, other long")
-             .groupBy("id").agg(F.slice(F.collect_set("other"), 1, 8 * NEIGHBOURS).alias("others")))
+             .groupBy("id").agg(F.collect_set("other").alias("others")))
     # A part is searched by all of its shard, a part's worth of queries at a time.
     index = (members.join(lists, "id", "left")
              .withColumn("by", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -159,22 +179,51 @@ def graph_links(nodes: DataFrame, least: float, overlap: int, steps: int) -> Dat
             .applyInArrow(_found(least, steps), "a long, b long").distinct())
 
 
+def all_links(nodes: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (id, unit vector) with a cosine of ``least`` or more, by comparing all."""
+    blocks = max(1, -(-nodes.count() // BLOCK_ROWS))
+
+    def compare(table: pa.Table) -> pa.Table:
+        first = table.filter(table["block"].to_numpy() == table["low"][0].as_py())
+        second = table.filter(table["block"].to_numpy() == table["high"][0].as_py())
+        ids, others, x, y = first["id"].to_numpy(), second["id"].to_numpy(), _matrix(first["vector"]), _matrix(second["vector"])
+        i, j = np.nonzero(x @ y.T >= least) if len(ids) and len(others) else (np.zeros(0, int),) * 2
+        a, b = ids[i], others[j]
+        return pa.table({"a": np.minimum(a, b)[a != b], "b": np.maximum(a, b)[a != b]})
+    block = F.pmod(F.xxhash64(F.lit("block"), "id"), F.lit(blocks)).cast("int")
+    return (nodes.select("id", "vector", block.alias("block"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+            .select("id", "vector", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .groupBy("low", "high").applyInArrow(compare, "a long, b long").distinct())
+
+
 def audit_recall(nodes: DataFrame, links: DataFrame, least: float, sample: int = AUDITED) -> float:
-    """Share of the links of ``sample`` vectors, compared with all others, that ``links`` holds."""
-    asked = nodes.orderBy(F.xxhash64(F.lit("audit"), "id")).limit(sample).toArrow()
-    ids, queries = asked["id"].to_numpy(), _matrix(asked["vector"])
+    """Mean share of a vector's links that ``links`` holds, over ``sample`` vectors that have any.
 
-    def compare(batches):
-        for batch in batches:
-            other = batch["id"].to_numpy()
-            i, q = np.nonzero(_matrix(batch["vector"]) @ queries.T >= least)
-            a, b = other[i], ids[q]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[a != b]), pa.array(np.maximum(a, b)[a != b])],
-                                             ["a", "b"])
-    true = nodes.mapInArrow(compare, "a long, b long").distinct() if len(ids) else links.limit(0)
-    found, total = true.join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").agg(
-        F.count("found"), F.count("*")).first()
-    return found / total if total else 1.0
+    More vectors are compared with all others until so many have links, or ``MOST_AUDITED`` or all are.
+    """
+    size = sample
+    while True:
+        asked = nodes.orderBy(F.xxhash64(F.lit("audit"), "id")).limit(size).toArrow()
+        if not asked.num_rows:
+            return 1.0
+        ids, queries = asked["id"].to_numpy(), _matrix(asked["vector"])
+
+        def compare(batches, ids=ids, queries=queries):
+            for batch in batches:
+                for lo in range(0, batch.num_rows, 256):
+                    part = batch.slice(lo, 256)
+                    i, q = np.nonzero(_matrix(part["vector"]) @ queries.T >= least)
+                    a, b = part["id"].to_numpy()[i], ids[q]
+                    yield pa.RecordBatch.from_arrays([pa.array(x[a != b]) for x in (b, np.minimum(a, b), np.maximum(a, b))],
+                                                     ["asked", "a", "b"])
+        true = nodes.mapInArrow(compare, "asked long, a long, b long").distinct()
+        each = (true.join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").groupBy("asked")
+                .agg((F.count("found") / F.count("*")).alias("share")))
+        linked, recall = each.agg(F.count("*"), F.avg("share")).first()
+        if linked >= sample or asked.num_rows < size or size >= MOST_AUDITED:
+            return recall if linked else 1.0
+        size = min(8 * size, MOST_AUDITED)
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, target_recall: float = 0.95) -> DataFrame:
@@ -202,7 +251,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, target_recal
         links = written(graph_links(nodes.select("id", "vector"), least, overlap, steps), "vector-links")
         recall = audit_recall(nodes.select("id", "vector"), links, least)
         log.info("recall %.3f with overlap %d and %d steps", recall, overlap, steps)
-        if recall >= target_recall or overlap > 24:
+        if recall >= target_recall:
+            break
+        if overlap > 24:
+            links = written(all_links(nodes.select("id", "vector"), least), "vector-links")
             break
         overlap, steps = 2 * overlap, 2 * steps
 
