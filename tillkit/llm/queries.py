@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillkit.llm.collocations import collocations
 from tillkit.llm.mixing import cycled_weights, mix_sources
 from tillkit.llm.ngram_join import ngram_join
 from tillkit.llm.packing import pack_documents
@@ -77,3 +78,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.95 or more, and its component."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least=0.95)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of 2 or 3 words that attract each other most."""
+    return collocations(read_table(spark, data_dir, "documents"), top=2000)
