@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillkit.llm.collocations import collocations
+from tillkit.llm.kernel_quality import kernel_quality_scores
 from tillkit.llm.mixing import cycled_weights, mix_sources
 from tillkit.llm.ngram_join import ngram_join
 from tillkit.llm.packing import pack_documents
@@ -83,3 +84,10 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2000 phrases of 2 or 3 words that attract each other most."""
     return collocations(read_table(spark, data_dir, "documents"), top=2000)
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by its statistics, learned without the labels of a held-out third."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    scored = kernel_quality_scores(read_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
