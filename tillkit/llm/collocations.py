@@ -13,6 +13,8 @@ compacted into paths: passages whose words always follow each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillkit.llm.tables import written
-from tillkit.llm.text_arrays import text_slices
+from tillkit.llm.text_arrays import mix, text_slices
 from tillkit.sources.storage import cut_lineage
 
 LEAST_COUNT = 10
@@ -32,45 +34,148 @@ CLASSES[np.frombuffer(b" \t", np.uint8)] = SPACE
 CLASSES[np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)] = END
 FOLDED = np.arange(256, dtype=np.uint8)
 FOLDED[65:91] += 32
+CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray, longest: int) -> tuple[pa.Array, np.ndarray]:
-    """The gram that each word of the texts opens, its words joined by one space, and its size."""
+#: Bytes of text whose grams are aggregated at once, and those that a task counts at once.
+BUCKET_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
+PACKED = "lang string, bucket int, phrases binary, lengths binary, sizes binary, counts binary"
+COUNTED = PACKED + ", phrase string, size int, n long"
+
+
+@dataclass
+class Grams:
+    """Strings within ``data``, each with a hash, its number of words and how often it occurs."""
+
+    data: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    hashes: np.ndarray
+    size: np.ndarray
+    n: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Grams:
+        return Grams(self.data, *(x[rows] for x in (self.start, self.length, self.hashes, self.size, self.n)))
+
+    def bytes(self) -> np.ndarray:
+        """All strings, one after the other."""
+        ends = np.cumsum(self.length)
+        source = np.repeat(self.start - ends + self.length, self.length)
+        source += np.arange(len(source))
+        return self.data[source]
+
+    def strings(self) -> pa.Array:
+        ends = np.concatenate(([0], np.cumsum(self.length))).astype(np.int64)
+        return pa.LargeStringArray.from_buffers(len(self.start), pa.py_buffer(ends), pa.py_buffer(self.bytes()))
+
+    def summed(self) -> Grams:
+        """Each distinct string once, with the sum of its counts."""
+        if not len(self.start):
+            return self
+        groups = self.hashes
+        while True:
+            order = np.argsort(groups)
+            same = np.flatnonzero(groups[order][1:] == groups[order][:-1])
+            one, other = self.take(order[same]), self.take(order[same + 1])
+            if np.array_equal(one.length, other.length) and np.array_equal(one.bytes(), other.bytes()):
+                break
+            groups = self.strings().dictionary_encode().indices.to_numpy()  # two strings share a hash
+        first = np.delete(np.arange(len(order)), same + 1)
+        out = self.take(order[first])
+        out.n = np.add.reduceat(self.n[order], first)
+        return out
+
+
+def _hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A hash of each of the strings that follow each other in ``data``, none of them empty."""
+    power = np.cumprod(np.full(int(length.max(initial=0)) + 1, 0xD6E8FEB86659FD93, np.uint64), dtype=np.uint64)
+    terms = power[np.arange(len(data), dtype=np.int32) - np.repeat(start.astype(np.int32), length)]
+    terms *= CODES[data]
+    return mix(np.add.reduceat(terms, start)) if len(start) else np.zeros(0, np.uint64)
+
+
+def _grams(data: np.ndarray, offsets: np.ndarray, longest: int) -> Grams:
+    """All grams of the texts, their words joined by one space."""
     data = np.insert(data, offsets[1:], 10)  # a line end closes every text
     solid = CLASSES[data] == WORD
     after = np.zeros(len(data), bool)
     after[1:] = solid[:-1] & ~solid[1:]
     start = np.flatnonzero(solid & ~np.concatenate(([False], solid[:-1])))
-    length = np.flatnonzero(after) - start
+    length = np.flatnonzero(after) - start + 1
     piece = np.cumsum(CLASSES[data] == END)[start]
-    joined = np.where(solid, FOLDED[data], 32)[solid | after]  # every word and one space
-    begin = np.concatenate(([0], np.cumsum(length + 1)))
-    size = np.ones(len(start), np.int64)
+    joined = np.where(solid, FOLDED[data], 32)[solid | after].astype(np.uint8)  # every word and one space
+    begin = np.cumsum(length) - length
+    words = _hashes(joined, begin, length)
+    size, hashes = np.ones(len(start), np.int8), words.copy()
     for k in range(1, longest):
-        size[:-k] += piece[k:] == piece[:-k]
-    bytes_of = begin[np.arange(len(start)) + size] - 1 - begin[:-1]
-    ends = np.concatenate(([0], np.cumsum(bytes_of)))
-    source = np.arange(ends[-1]) + np.repeat(begin[:-1] - ends[:-1], bytes_of)
-    grams = pa.LargeStringArray.from_buffers(
-        len(start), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(joined[source].astype(np.uint8)))
-    return grams, size
+        further = piece[k:] == piece[:-k]
+        size[:-k] += further
+        hashes[:-k] += words[k:] * further * mix(np.array([k], np.uint64))
+    end = np.append(begin, len(joined))[np.arange(len(start)) + size]
+    return Grams(joined, begin, end - 1 - begin, mix(hashes), size, np.ones(len(start), np.int64)).summed()
+
+
+def _packed(grams: Grams, buckets: int) -> pa.RecordBatch:
+    """A row for each bucket that holds some of the grams."""
+    bucket = (grams.hashes % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    own, first = np.unique(bucket[order], return_index=True)
+    rows = {name: [] for name in ("phrases", "lengths", "sizes", "counts")}
+    for i, j in zip(first, np.append(first[1:], len(order))):
+        part = grams.take(order[i:j])
+        rows["phrases"].append(pa.compress(part.bytes().tobytes(), "zstd", asbytes=True))
+        rows["lengths"].append(part.length.astype(np.int32).tobytes())
+        rows["sizes"].append(part.size.tobytes())
+        rows["counts"].append(part.n.tobytes())
+    return pa.record_batch({"bucket": pa.array(own, pa.int32()), **{k: pa.array(v, pa.binary()) for k, v in rows.items()}})
+
+
+def _unpacked(rows: pa.Table) -> Grams:
+    joined = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in rows[name].to_pylist()])
+    each = [int(np.frombuffer(x, np.int32).sum()) for x in rows["lengths"].to_pylist()]
+    data = np.frombuffer(b"".join(pa.decompress(x, size, "zstd", asbytes=True)
+                                  for x, size in zip(rows["phrases"].to_pylist(), each)), np.uint8)
+    length = joined("lengths", np.int32).astype(np.int64)
+    start = np.cumsum(length) - length
+    return Grams(data, start, length, _hashes(data, start, length), joined("sizes", np.int8), joined("counts", np.int64))
 
 
-def _count_grams(longest: int):
+def _open_grams(longest: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang in batch["lang"].unique():
+            for lang in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pa.compute.equal(batch["lang"], lang))
-                for _, data, offsets in text_slices(texts):
-                    grams, size = _grams(data, offsets, longest)
-                    counted = (pa.table({"phrase": grams, "size": size.astype(np.int32)})
-                               .group_by(KEY[1:] + ["size"], use_threads=False).aggregate([([], "count_all")]))
-                    phrase = pa.chunked_array([*counted["phrase"].chunks, pa.array([""], pa.large_string())])
-                    table = pa.table({
-                        "lang": pa.repeat(lang, len(phrase)), "phrase": phrase.cast(pa.string()),
-                        "size": np.append(counted["size"].to_numpy(), 0).astype(np.int32),
-                        "n": np.append(counted["count_all"].to_numpy(), len(grams))})
-                    yield from table.combine_chunks().to_batches()
+                for _, data, offsets in text_slices(texts, SLICE_BYTES):
+                    packed = _packed(_grams(data, offsets, longest), buckets)
+                    yield packed.add_column(0, "lang", pa.repeat(pa.scalar(lang), len(packed)))
+    return run
+
+
+def _flows(size: int, buckets: int, least: int):
+    """Counts of the phrases of ``size`` words in a bucket, and what they add to their leading words."""
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        lang, found = key[0].as_py(), _unpacked(rows).summed()
+        own = found.size == size
+        frequent = found.take(np.flatnonzero(own & (found.n >= least)))
+        phrases, sizes, counts = frequent.strings().cast(pa.string()), frequent.size, frequent.n
+        if size == 1:
+            phrases, sizes, counts = pa.concat_arrays([phrases, pa.array([""])]), np.append(sizes, 0), np.append(counts, found.n.sum())
+            packed = _packed(found.take(np.zeros(0, int)), buckets)
+        else:
+            found = Grams(found.bytes(), np.cumsum(found.length) - found.length, *(getattr(found, k) for k in ("length", "hashes", "size", "n")))
+            spaces = np.append(0, np.flatnonzero(found.data == 32))
+            last = spaces[np.searchsorted(spaces, found.start + found.length) - 1]
+            found.length, found.size = np.where(own, last - found.start, found.length), found.size - own
+            data, length = found.bytes(), found.length
+            start = np.cumsum(length) - length
+            packed = _packed(Grams(data, start, length, _hashes(data, start, length), found.size.astype(np.int8), found.n).summed(), buckets)
+        total = len(packed) + len(phrases)
+        ahead, behind = (lambda column: pa.concat_arrays([column, pa.nulls(len(phrases), column.type)])), pa.nulls(len(packed), pa.int32())
+        return pa.table({"lang": pa.repeat(pa.scalar(lang), total), **{k: ahead(packed[k]) for k in packed.schema.names},
+                         "phrase": pa.concat_arrays([behind.cast(pa.string()), phrases]),
+                         "size": pa.concat_arrays([behind, pa.array(sizes.astype(np.int32))]),
+                         "n": pa.concat_arrays([behind.cast(pa.int64()), pa.array(counts.astype(np.int64))])})
     return run
 
 
@@ -79,20 +184,21 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = LEAST_COUNT) -
 
     Holds phrases found ``least`` times or more in their language (null: ``und``), and for
     each language a phrase of size 0 with the number of all its words. Null texts are empty.
+
+    Grams travel packed, many to a row, to buckets by the hash of the whole gram, so a word
+    or pair that opens a third of all grams is spread too. Every step adds equal grams up
+    before it sends them on, and the number of buckets grows with the texts.
     """
-    grams = (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-             .mapInArrow(_count_grams(longest), "lang string, phrase string, size int, n long")
-             .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")))
-    # An edge adds its count to each phrase it starts with; so do the ends of pieces.
-    head = lambda k: F.substring_index("phrase", " ", k)
-    parts = [F.when(F.col("size") == 0, F.struct(F.lit("").alias("phrase"), F.lit(0).alias("size")))]
-    parts += [F.when(F.col("size") >= k, F.struct(head(k).alias("phrase"), F.lit(k).alias("size")))
-              for k in range(1, longest)]
-    parts += [F.when((F.col("size") == longest) & (F.col("n") >= least),
-                     F.struct("phrase", F.lit(longest).alias("size")))]
-    return (grams.select("lang", "n", F.explode(F.array_compact(F.array(*parts))).alias("part"))
-            .groupBy("lang", "part.phrase", "part.size").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | (F.col("size") == 0)))
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(8, -(-total // BUCKET_BYTES))
+    packed, counted = texts.mapInArrow(_open_grams(longest, buckets), PACKED), []
+    for size in range(longest, 0, -1):
+        level = written(packed.groupBy("lang", "bucket").applyInArrow(_flows(size, buckets, least), COUNTED), f"phrases-of-{size}")
+        counted.append(level.where("phrase is not null").select(*KEY, "size", "n"))
+        packed = level.where("phrase is null").drop("phrase", "size", "n")
+    # Only the languages' totals still lie in parts.
+    return reduce(DataFrame.union, counted).groupBy(*KEY, "size").agg(F.sum("n").alias("n"))
 
 
 def _words(phrase: str | Column, first: int | Column, count: int | Column) -> Column:
@@ -170,9 +276,9 @@ def collocations(docs: DataFrame, top: int = 2000, longest: int = 3, least: int
     kept = (scored.join(around, KEY, "left")
             .where(F.col("around").isNull() | (100 * F.col("around") < held_percent * F.col("a"))))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("size = 0").select("lang", "n")
     paths = compacted_paths(counts, longest).select(*KEY, "path_words")
     return (best.join(totals, "lang").join(paths, KEY, "left")
-            .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score",
+            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score",
                     F.coalesce("path_words", "size").cast("long").alias("path_words")))
