@@ -22,6 +22,7 @@ from tillkit.llm.text_arrays import mix
 
 DIMENSIONS = 1 << 18
 SHARD_ROWS = 2500
+SHARD_BYTES = 8_000_000
 
 
 @dataclass
@@ -53,39 +54,49 @@ def noisy_or(bags: Bags, z: np.ndarray) -> np.ndarray:
     return -np.expm1(-np.bincount(bags.document, np.logaddexp(0, z), minlength=bags.documents))
 
 
-def telling(bags: Bags, labels: np.ndarray, deviations: float = 4.0) -> Bags:
+def telling(parts: list[Bags], labels: np.ndarray, deviations: float = 4.0) -> list[Bags]:
     """Only features that positive documents hold far more often than chance would have it.
 
     Rare features could otherwise stand for single training documents.
     """
-    held = np.unique(bags.document[bags.instance].astype(np.int64) * DIMENSIONS + bags.features)
-    feature, positive = held % DIMENSIONS, labels[held // DIMENSIONS] > 0
-    total = np.bincount(feature, minlength=DIMENSIONS)
-    among = np.bincount(feature[positive], minlength=DIMENSIONS)
+    total, among, done = np.zeros(DIMENSIONS, np.int64), np.zeros(DIMENSIONS, np.int64), 0
+    for bags in parts:
+        held = np.unique(bags.document[bags.instance].astype(np.int64) * DIMENSIONS + bags.features)
+        feature, positive = held % DIMENSIONS, labels[done + held // DIMENSIONS] > 0
+        total += np.bincount(feature, minlength=DIMENSIONS)
+        among += np.bincount(feature[positive], minlength=DIMENSIONS)
+        done += bags.documents
     expected = total * (labels > 0).mean()
     keep = (among >= 3) & (among - expected > deviations * np.sqrt(expected))
-    chosen = keep[bags.features]
-    return Bags(bags.features[chosen], bags.instance[chosen], bags.document, bags.documents)
+    return [Bags(bags.features[keep[bags.features]], bags.instance[keep[bags.features]], bags.document, bags.documents)
+            for bags in parts]
 
 
-def fit(bags: Bags, labels: np.ndarray, scale: float | None, steps: int = 80, rate: float = 0.1,
+def fit(parts: list[Bags], labels: np.ndarray, scale: float | None, steps: int = 80, rate: float = 0.1,
         decay: float = 1e-6) -> np.ndarray:
-    """Weights that maximise the likelihood of the labels, by Adam over the whole shard."""
+    """Weights that maximise the likelihood of the labels, by Adam over the whole shard.
+
+    ``labels`` are those of all parts in order. Gradients are added up part by part.
+    """
     if scale is None:
-        bags = telling(bags, labels)
+        parts = telling(parts, labels)
     weights = np.zeros(DIMENSIONS + 1, np.float32)
     positive = max(labels.mean(), 1e-3)
     weights[-1] = np.log(positive / (1 - min(positive, 0.999))) if scale else -4.0
     first, second = np.zeros_like(weights), np.zeros_like(weights)
-    sizes = np.maximum(np.bincount(bags.instance, minlength=len(bags.document)), 1)
-    share = scale / sizes if scale else np.ones(len(sizes))
+    ends = np.cumsum([bags.documents for bags in parts])
+    own = [labels[end - bags.documents:end] for bags, end in zip(parts, ends)]
+    shares = [scale / np.maximum(np.bincount(bags.instance, minlength=len(bags.document)), 1) if scale
+              else np.ones(len(bags.document)) for bags in parts]
     for step in range(1, steps + 1):
-        z = logits(bags, weights, scale)
-        p = np.clip(noisy_or(bags, z), 1e-6, 1 - 1e-6)
-        pull = np.where(labels > 0, -(1 - p) / p, 1.0)[bags.document] / (1 + np.exp(-z)) / len(labels)
-        grad = np.empty_like(weights)
-        grad[:-1] = np.bincount(bags.features, (pull * share)[bags.instance], minlength=DIMENSIONS)
-        grad[-1] = pull.sum()
+        grad = np.zeros(DIMENSIONS + 1)
+        for bags, y, share in zip(parts, own, shares):
+            z = logits(bags, weights, scale)
+            p = np.clip(noisy_or(bags, z), 1e-6, 1 - 1e-6)
+            pull = np.where(y > 0, -(1 - p) / p, 1.0)[bags.document] / (1 + np.exp(-z)) / len(labels)
+            grad[:-1] += np.bincount(bags.features, (pull * share)[bags.instance], minlength=DIMENSIONS)
+            grad[-1] += pull.sum()
+        grad = grad.astype(np.float32)
         grad[:-1] += decay * weights[:-1]
         first = 0.9 * first + 0.1 * grad
         second = 0.99 * second + 0.01 * grad * grad
@@ -102,23 +113,21 @@ def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
 
 
 def fit_shards(rows: DataFrame, key: Column, bags_of: Callable[[pa.ChunkedArray], Iterator[Bags]],
-               scale: float | None, expected: int) -> np.ndarray:
+               scale: float | None) -> np.ndarray:
     """Average weights of models fitted on the shards of ``rows`` (text, label 0 or 1).
 
-    There is a shard for every :data:`SHARD_ROWS` of the ``expected`` number of rows.
+    There is a shard for every :data:`SHARD_ROWS` rows or :data:`SHARD_BYTES` of text, so
+    longer texts make more shards, not larger ones.
     """
     def one(table: pa.Table) -> pa.Table:
-        parts, features, instance, document, docs, units = list(bags_of(table["text"])), [], [], [], 0, 0
-        for part in parts:
-            features.append(part.features)
-            instance.append((part.instance + units).astype(np.int32))
-            document.append(part.document + docs)
-            docs, units = docs + part.documents, units + len(part.document)
-        bags = Bags(np.concatenate(features), np.concatenate(instance), np.concatenate(document), docs)
-        weights = fit(bags, table["label"].to_numpy().astype(float), scale)
-        return pa.table({"rows": pa.array([docs], pa.int64()), "weights": pa.array([weights.tobytes()])})
-
-    fitted = (rows.select("text", "label", F.pmod(F.xxhash64(F.lit("shard"), key), F.lit(max(1, round(expected / SHARD_ROWS)))).alias("shard"))
+        parts = [Bags(part.features, part.instance.astype(np.int32), part.document.astype(np.int32), part.documents)
+                 for part in bags_of(table["text"])]
+        weights = fit(parts, table["label"].to_numpy().astype(float), scale)
+        return pa.table({"rows": pa.array([len(table)], pa.int64()), "weights": pa.array([weights.tobytes()])})
+
+    number, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    shards = max(1, round(number / SHARD_ROWS), round(size / SHARD_BYTES))
+    fitted = (rows.select("text", "label", F.pmod(F.xxhash64(F.lit("shard"), key), F.lit(shards)).alias("shard"))
               .groupBy("shard").applyInArrow(one, "rows long, weights binary").collect())
     if not fitted:
         return np.zeros(DIMENSIONS + 1, np.float32)

@@ -97,7 +97,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     rows = (docs.select("doc_id", "text")
             .join(chosen.select("doc_id", F.col("quality").cast("int").alias("label")).hint("shuffle_hash"), "doc_id")
             .withColumn("held", F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(5)) == 0))
-    weights = fit_shards(rows.where("not held"), F.col("doc_id"), _bags, SCALE, chosen.count())
+    weights = fit_shards(rows.where("not held"), F.col("doc_id"), _bags, SCALE)
     scored = rows.where("held").select("label", "text").mapInArrow(
         _scores(weights, 1.0, 0.0, False), "label int, z double")
     slope, offset = calibration(scored)
