@@ -24,18 +24,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return good_rows(docs, read_table(spark, data_dir, "labels"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row in ``row``: its id, if no id is missing or repeated."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("row", F.col("doc_id"))
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group sharing 80 percent of five-word shingles."""
-    copies = (ngram_join(docs, n=5, min_percent=80).where("n_shingles > 0 and doc_id != component_id")
-              .select("doc_id").distinct())
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    copies = (ngram_join(rows, n=5, min_percent=80, id_col="row").where("n_shingles > 0 and row != component_id")
+              .select("row"))
+    return rows.join(copies.hint("shuffle_hash"), "row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
-    found = scan_secrets(docs).where(F.size("findings") > 0).select("doc_id", "findings").dropDuplicates(["doc_id"])
+    """All documents, with a mark in place of each secret. Findings meet their texts by content."""
+    found = scan_secrets(docs).where(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"])
     text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("findings")))
-    return (docs.join(found.hint("shuffle_hash"), "doc_id", "left").withColumn("text", text)
+    return (docs.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
+            .join(found.hint("shuffle_hash"), "blob", "left").withColumn("text", text)
             .withColumn("n_chars", F.when(F.col("findings").isNull(), F.col("n_chars"))
                         .otherwise(F.length("text")).cast("long")).select(*docs.columns))
 
