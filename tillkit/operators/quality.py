@@ -167,6 +167,19 @@ def diff_expected_rows(actual: DataFrame, expected: DataFrame) -> DataFrame:
             .unionByName(expected.exceptAll(a).withColumn("side", F.lit("missing"))))
 
 
+def rows_by_difference(expected: DataFrame, actual: DataFrame, key: str) -> DataFrame:
+    """``(key, missing_rows, surplus_rows)`` of the keys whose rows differ between two tables.
+
+    Rows are compared whole, NULL equal to NULL, and repeats count. Both sides are added up in
+    one aggregation, one with a negative sign, so equal rows cancel out before they are moved.
+    """
+    columns = expected.columns
+    signed = (expected.withColumn("_n", F.lit(1)).unionByName(actual.select(*columns).withColumn("_n", F.lit(-1)))
+              .groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0"))
+    total = lambda n: F.sum(F.greatest(n, F.lit(0))).cast(LongType())
+    return signed.groupBy(key).agg(total(F.col("_n")).alias("missing_rows"), total(-F.col("_n")).alias("surplus_rows"))
+
+
 def customer_dimension_quality(raw_customers: DataFrame) -> DataFrame:
     """Customer ids with two or more rows: copies, their distinct names, and whether they conflict."""
     return (raw_customers.groupBy("id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
@@ -173,6 +173,29 @@ def daily_run_outcomes(history: DataFrame) -> DataFrame:
         F.sum("duration").cast(DecimalType(38, 6)).alias("total_seconds"))
 
 
+def job_outages(history: DataFrame) -> DataFrame:
+    """Each job's failures up to the next success, oldest first failure and recovery included.
+
+    Log rows of one job and start are one run: failed if any of them failed, else succeeded if
+    any did. Runs that did neither, and rows without a start, neither begin nor end an outage.
+    """
+    job = ["job_name", "target_name"]
+    runs = (history.where(F.col("run_started_at").isNotNull()).groupBy(*job, "run_started_at")
+            .agg(F.max("is_failure").alias("failed"), F.max("is_success").alias("succeeded"),
+                 F.max(F.when(F.col("is_failure") == 1, F.col("error_message"))).alias("error_message"))
+            .withColumn("recovery", ((F.col("failed") == 0) & (F.col("succeeded") == 1)).cast("int"))
+            .where("failed = 1 or recovery = 1"))
+    in_time = Window.partitionBy(*job).orderBy("run_started_at")
+    failed_at = F.when(F.col("failed") == 1, F.col("run_started_at"))
+    spells = (runs.withColumn("spell", F.sum("recovery").over(in_time)).groupBy(*job, "spell")
+              .agg(F.min(failed_at).alias("failed_at"), F.max(failed_at).alias("last_failed_at"),
+                   F.count(failed_at).alias("failed_runs"), F.max_by("error_message", failed_at).alias("error_message"),
+                   F.min(F.when(F.col("recovery") == 1, F.col("run_started_at"))).alias("began")))
+    next_success = F.lead("began").over(Window.partitionBy(*job).orderBy("spell"))
+    return (spells.withColumn("recovered_at", next_success).where("failed_runs > 0")
+            .select(*job, "failed_at", "last_failed_at", "failed_runs", "recovered_at", "error_message"))
+
+
 def retention_cutoff(today: dt.date, days: int = 90) -> dt.datetime:
     return dt.datetime.combine(today - dt.timedelta(days=days), dt.time())
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tillkit.operators import incremental, marts, metrics, staging
-from tillkit.plans.build import Staged, item_fact_from, run_stamp, staged_from
+from tillkit.operators import incremental, marts, metrics, quality, staging
+from tillkit.plans.build import Staged, build_facts, item_fact_from, run_stamp, staged_from
 from tillkit.sources.raw import RawTables
 from tillkit.sources.schemas import RAW_CUSTOMERS, RAW_STORES
 from tillkit.sources.storage import StoredTable, new_run_dir, stored_once
@@ -151,6 +151,20 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.select("order_id", reason.alias("reason"), "first_loaded_at", "max_ordered_at")
 
 
+def incremental_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows that a full refresh would repair after the two-batch incremental load."""
+    store = MartStore(spark, new_run_dir(spark, "incremental_drift_report"))
+    two_batch_load(spark, data_dir, store)
+    full = dict(zip(("fact_order_items", "fact_orders"), build_facts(spark, data_dir)))
+    parts = []
+    for name, key, loaded in (("fact_order_items", "order_item_id", store.read_items()),
+                              ("fact_orders", "order_id", store.read_orders())):
+        expected = full[name].drop("data_loaded_at", "job_id")
+        parts.append(quality.rows_by_difference(expected, loaded, key).select(
+            F.lit(name).alias("fact"), F.col(key).alias("row_id"), "missing_rows", "surplus_rows"))
+    return parts[0].unionByName(parts[1])
+
+
 def orders_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw orders strictly later than the order fact's mark after the first batch."""
     raw = RawTables(spark, data_dir)

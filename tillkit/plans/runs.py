@@ -58,6 +58,10 @@ def daily_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.daily_run_outcomes(_history(spark, data_dir, ordered=False))
 
 
+def job_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runlog.job_outages(_history(spark, data_dir, ordered=False))
+
+
 def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every model a full nightly build produces."""
     raw = RawTables(spark, data_dir)
