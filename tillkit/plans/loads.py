@@ -45,8 +45,20 @@ class MartStore:
     def replace(self, table: StoredTable, df: DataFrame) -> None:
         table.overwrite(self._by_month(df), PARTITION)
 
-    def upsert(self, table: StoredTable, df: DataFrame, key: str) -> None:
-        table.upsert(self._by_month(df), key, PARTITION)
+    def _update(self, table: StoredTable, changes: DataFrame, key: str, first: bool) -> None:
+        """Write a first load straight into the table; store later ones once and upsert them."""
+        if first:
+            self.replace(table, changes)
+            return
+        changes = stored_once(self._by_month(changes))
+        if not changes.isEmpty():
+            table.upsert(changes, key, PARTITION, stored=True)
+
+    def update_items(self, changes: DataFrame, first: bool) -> None:
+        self._update(self.items, changes, "order_item_id", first)
+
+    def update_orders(self, changes: DataFrame, first: bool) -> None:
+        self._update(self.orders, changes, "order_id", first)
 
     def read_items(self) -> DataFrame | None:
         return self.items.read().drop(PARTITION) if self.items.exists() else None
@@ -76,20 +88,12 @@ def incremental_run(store: MartStore, stg: Staged, job_id: str, loaded_at: dt.da
         return full_refresh(store, stg, job_id, loaded_at)
     cost = marts.product_supply_cost(stg.supplies)
     item_mark = incremental.mark_of(store.read_items())
-    new_items = stored_once(incremental.item_fact_increment(
-        item_mark, stg.items, stg.orders, stg.products, cost, job_id, loaded_at))
-    if item_mark.loads_everything:
-        store.replace(store.items, new_items)
-    elif not new_items.isEmpty():
-        store.upsert(store.items, new_items, "order_item_id")
+    store.update_items(incremental.item_fact_increment(
+        item_mark, stg.items, stg.orders, stg.products, cost, job_id, loaded_at), item_mark.loads_everything)
 
     order_mark = incremental.mark_of(store.read_orders())
-    new_orders = stored_once(incremental.order_fact_increment(
-        order_mark, stg.orders, store.read_items(), job_id, loaded_at))
-    if order_mark.loads_everything:
-        store.replace(store.orders, new_orders)
-    elif not new_orders.isEmpty():
-        store.upsert(store.orders, new_orders, "order_id")
+    store.update_orders(incremental.order_fact_increment(
+        order_mark, stg.orders, store.read_items(), job_id, loaded_at), order_mark.loads_everything)
     return store.read_orders()
 
 

@@ -164,28 +164,31 @@ class StoredTable:
         return True
 
     def upsert(self, batch: DataFrame, key: str, partition_col: str | None = None,
-               also: DataFrame | None = None) -> int:
+               also: DataFrame | None = None, stored: bool = False) -> int:
         """Replace stored rows whose ``key`` occurs in ``batch`` or ``also`` by the batch's rows.
 
         The batch is not deduplicated: every batch row is kept, as an upsert by
         delete-then-insert does. A missing table is created from the batch. With a
         ``partition_col``, only the partitions that the batch writes to or that hold a
         replaced row are written, and one commit switches to all of them; a partition
-        that ends up empty is simply left out.
+        that ends up empty is simply left out. ``stored`` tells that the batch already reads
+        a written table, which is then not written again.
         """
         commit = self._commit()
         if commit is None:
             return self.overwrite(batch, partition_col)
-        stored = self.read()
-        rows = stored_once(batch.select(*stored.columns))
+        held_rows = self.read()
+        rows = batch.select(*held_rows.columns)
+        if not stored:
+            rows = stored_once(rows)
         keys = rows.select(key) if also is None else rows.select(key).union(also.select(key))
         keys = keys.where(F.col(key).isNotNull()).distinct()
         if partition_col is None or len(commit["writes"]) >= MOST_WRITES:
-            return self.overwrite(stored.join(keys, key, "left_anti").unionByName(rows), partition_col)
+            return self.overwrite(held_rows.join(keys, key, "left_anti").unionByName(rows), partition_col)
         part = _part(partition_col).alias("part")
-        held = stored.select(key, partition_col).join(keys, key, "left_semi").select(part)
+        held = held_rows.select(key, partition_col).join(keys, key, "left_semi").select(part)
         # One value per touched partition (for facts: per calendar month).
         touched = [r["part"] for r in rows.select(part).union(held).distinct().collect()]
-        merged = stored.where(part.isin(touched)).join(keys, key, "left_anti").unionByName(rows)
+        merged = held_rows.where(part.isin(touched)).join(keys, key, "left_anti").unionByName(rows)
         return self._add(merged, partition_col, [(w["folder"], sorted({*w["replaced"], *touched}))
                                                  for w in commit["writes"]])
