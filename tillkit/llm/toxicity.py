@@ -99,9 +99,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     chosen = bounded_sample(labels.where("toxic is not null and doc_id is not null"), F.col("doc_id"), sample_rows)
     rows = docs.select("doc_id", "text").join(
         chosen.select("doc_id", F.col("toxic").cast("int").alias("label")).hint("shuffle_hash"), "doc_id")
-    held = F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(5)) == 0  # calibrates the rest
-    weights = fit_shards(rows.where(~held), F.col("doc_id"), _bags, None)
-    slope, offset = calibration(rows.where(held).select("label", "text").mapInArrow(_logits(weights), "label int, z double"))
+    weights = fit_shards(rows, F.col("doc_id"), _bags, None)
+    slope, offset = calibration(rows.select("label", "text").mapInArrow(_logits(weights), "label int, z double"))
     return docs.select("doc_id", "text").mapInArrow(
         _scores(weights, slope, offset, threshold),
         "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>")
