@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+import time
 
 import numpy as np
 import pytest
 
-from tillkit.llm import vectors
+from tillkit.llm import pages, vectors
 from tillkit.llm.chat import expand_replies, read_example, unescape
 from tillkit.llm.pages import main_texts, text_runs
 from tillkit.llm.vectors import near_duplicate_vectors, spread_centres
@@ -116,3 +117,26 @@ def test_near_copies_share_a_centre():
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     centres = spread_centres(x, 0.95)
     assert len(centres) == 200 and (x @ centres.T).max(1).min() >= 0.95
+
+
+def test_template_classes_need_equal_occurrences(spark):
+    # "Now open" is on all pages but one, so it isn't the template's.
+    page = "<body><div><p>Sold by us</p>{1}<p>Body {0}</p><p>Call us</p></div>"
+    pages = [page.format(i, "<p>Now open</p>" if i else "") for i in range(6)]
+    assert _page_texts(spark, pages) == ["Body 0"] + [f"Now open\nBody {i}" for i in range(1, 6)]
+
+
+def test_blocks_out_of_order_are_the_pages_own():
+    blocks = [((1, 1), text) for text in ("Call us", "Sold by us", "Body")]
+    fixed = {pages._hash(1, "Sold by us"): (7, 0), pages._hash(1, "Call us"): (7, 9)}
+    assert pages.slot_text(blocks, fixed) == "Sold by us\nBody"
+    assert pages.slot_text(blocks[1:] + blocks[:1], fixed) == "Body"
+
+
+@pytest.mark.parametrize("broken", ["<div class=ad>", "<a \"", "<!x", "<b ", "<div></ul>", "</div>", "<ul><li><div>"])
+def test_broken_pages_are_read_in_one_pass(broken):
+    def seconds(count):
+        start = time.process_time()
+        text_runs(broken * count + "text")
+        return time.process_time() - start
+    assert seconds(40_000) < 10 * seconds(10_000) + 0.5  # 16 times as long if it grew with the square
