@@ -93,16 +93,17 @@ def test_vector_links_equal_all_pairs(spark):
     x[200] = 2 * x[201]
     x[202] = x[203]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(300, None), (301, [0.0] * 16), (302, [float("nan")] * 16), (303, [None] * 16)]
+    rows.append((304, [1.0, 2.0]))
     got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     u = x / np.linalg.norm(x, axis=1, keepdims=True)
     links = (u @ u.T >= 0.95).sum(1) - 1
     assert np.mean([got[i].n_links == n for i, n in enumerate(links)]) >= 0.9
     assert got[200].component_id == got[201].component_id == 200 and got[203].component_id == 202
-    assert all(got[i].n_links == 0 and got[i].kept for i in range(300, 304))
+    assert all(got[i].n_links == 0 and got[i].kept for i in range(300, 305))
 
 
 def test_all_vectors_are_compared_when_the_search_misses_links(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "graph_links", lambda nodes, *_: nodes.selectExpr("id a", "id b").limit(0))
+    monkeypatch.setattr(vectors, "graph_links", lambda nodes, *_: nodes.selectExpr("id", "id near", "id links", "id root").limit(0))
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 150)
     x = np.random.default_rng(7).normal(size=(600, 16))
     x[597:] = x[:3] + 0.01  # three pairs, too few for a small sample to show
@@ -140,3 +141,16 @@ def test_broken_pages_are_read_in_one_pass(broken):
         text_runs(broken * count + "text")
         return time.process_time() - start
     assert seconds(40_000) < 10 * seconds(10_000) + 0.5  # 16 times as long if it grew with the square
+
+
+def test_a_large_group_split_over_shards_and_parts_is_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART_ROWS", 120)
+    x = np.random.default_rng(9).normal(size=(2000, 16))
+    x[500:900] = x[0] + 0.12 * x[500:900]
+    x[901] = x[900]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = sorted(near_duplicate_vectors(rows).collect(), key=lambda r: r.vec_id)
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = (u @ u.T >= 0.95).sum(1) - 1
+    got = np.array([r.n_links for r in found])
+    assert (got <= true).all() and got.sum() >= 0.95 * true.sum() and (got == true).mean() >= 0.95

@@ -5,10 +5,11 @@ are alike enough to link, so that a group of near copies is not dealt over many
 builds its part of the graph: from its nearest and some random others a vector keeps those
 that no kept neighbour is much closer to. The lists a vector gets in different shards are
 united. Every vector then searches its shards: greedily from several medoids, and on
-through everything within range once something is. A sample of vectors is compared with
-all others to measure recall; below the target the search is repeated with more overlap
-and more steps, and at last all vectors are compared. Found pairs are kept by their cosine
-in double precision.
+through everything within range once something is. A pair that shares several shards counts in the
+first of them, so that links are counted and groups joined where they are found, and no
+pairs are written. A sample of vectors is compared with all others to measure recall; below
+the target the search is repeated with more overlap and more steps, and at last all vectors
+are compared. Links are decided by the cosine in double precision.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ AUDITED = 256             # vectors with links that show the recall
 MOST_AUDITED = 1 << 15    # vectors looked at to find so many
 BLOCK_ROWS = 2000         # vectors compared with as many others at once
 _VECTOR = "array<double>"
+#: Of a vector: the rows and vectors that it links with, and a vector of its group.
+LINKS = "id long, near long, links long, root long"
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +66,9 @@ def _shards(centres: np.ndarray, overlap: int):
                 part = batch.slice(at, 1024)
                 near = np.argpartition(-(_matrix(part["vector"]) @ centres.T), min(overlap, len(centres)) - 1)[:, :overlap]
                 row = pa.array(np.repeat(np.arange(len(near)), near.shape[1]))
-                yield pa.RecordBatch.from_arrays([part["id"].take(row), part["vector"].take(row),
-                                                  pa.array(near.ravel().astype(np.int32))], ["id", "vector", "shard"])
+                near = pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*(part[c].take(row) for c in ("id", "copies", "vector")),
+                                                  near.flatten(), near.take(row)], ["id", "copies", "vector", "shard", "shards"])
     return run
 
 
@@ -94,7 +98,11 @@ def pruned_neighbours(x: np.ndarray, keep: int = NEIGHBOURS, alpha: float = 1.2)
 
 
 def range_search(x: np.ndarray, links: np.ndarray, queries: np.ndarray, least: float, steps: int) -> np.ndarray:
-    """True where a row of ``x`` was found within range of a query, by search over ``links``."""
+    """True where a row of ``x`` was found within range of a query, by search over ``links``.
+
+    Queries first walk greedily, a neighbour list a step. Then the lists of everything within
+    range are looked at together, until they show nothing new within range.
+    """
     n = len(x)
     starts = [int((x @ x.mean(0)).argmax())]
     while len(starts) < min(MEDOIDS, n):  # the next start is the vector least like those before
@@ -102,21 +110,34 @@ def range_search(x: np.ndarray, links: np.ndarray, queries: np.ndarray, least: f
     seen = np.full((len(queries), n), -np.inf)
     seen[:, starts] = queries @ x[starts].T
     open_ = seen.copy()  # likeness of vectors whose neighbours are still to be looked at
-    active, step = np.arange(len(queries)), 0
-    while len(active):
+    active = np.arange(len(queries))
+    some = max(1, (512 * 192) // links.shape[1])  # bounds the vectors held at once
+    for _ in range(steps):
         best = open_[active].argmax(1)
         value = open_[active, best]
-        go = (value >= least) | ((step < steps) & np.isfinite(value))
+        go = np.isfinite(value) & (value < least)  # within range the second part goes on
         active, best = active[go], best[go]
+        if not len(active):
+            break
         open_[active, best] = -np.inf
-        some = max(1, (512 * 192) // links.shape[1])  # bounds the vectors held at once
         for lo in range(0, len(active), some):
             q, b = active[lo:lo + some], links[best[lo:lo + some]]
             new = np.isneginf(seen[q[:, None], b])
             alike = np.einsum("ik,ijk->ij", queries[q], x[b])
             i, j = np.nonzero(new)
             seen[q[i], b[i, j]] = open_[q[i], b[i, j]] = alike[i, j]
-        step += 1
+    listed = np.zeros((n, n), np.float32)
+    listed[np.arange(n)[:, None], links] = 1
+    within = open_ >= least
+    active = np.nonzero(within.any(1))[0]
+    while len(active):
+        new = (within[active].astype(np.float32) @ listed > 0) & np.isneginf(seen[active])
+        q, b = np.nonzero(new)
+        for lo in range(0, len(q), 1 << 16):
+            i, j = active[q[lo:lo + (1 << 16)]], b[lo:lo + (1 << 16)]
+            seen[i, j] = np.einsum("ik,ik->i", queries[i], x[j])
+        within[active] = new & (seen[active] >= least)
+        active = active[within[active].any(1)]
     return seen >= least
 
 
@@ -128,14 +149,60 @@ def _graph(table: pa.Table) -> pa.Table:
                      "other": np.concatenate([b, a])[np.concatenate([a != b] * 2)]})
 
 
+def _met_before(shard: int, one: pa.Table, other: pa.Table) -> np.ndarray:
+    """True where a row of ``one`` and one of ``other`` share a shard numbered below ``shard``."""
+    lists = [_matrix(t["shards"]).astype(np.int64) for t in (one, other)]
+    known = np.intersect1d(*lists)
+    known = known[known < shard]
+    met = np.zeros((len(one), len(other)), bool)
+    for lo in range(0, len(known), 1024):
+        part = known[lo:lo + 1024]
+        held = []
+        for shards in lists:
+            at = np.minimum(np.searchsorted(part, shards), len(part) - 1)
+            row, place = np.nonzero(part[at] == shards)
+            held.append(np.zeros((len(shards), len(part)), np.float32))
+            held[-1][row, at[row, place]] = 1
+        met |= held[0] @ held[1].T > 0
+    return met
+
+
+def link_counts(one: pa.Table, other: pa.Table, hits: np.ndarray) -> pa.Table:
+    """The links (see ``LINKS``) of the rows of two tables (id, copies), where ``hits`` is true.
+
+    The tables are the same, or share no row. A group of linked rows is told by one of them.
+    """
+    same = one["id"].equals(other["id"])
+    if same:
+        hits = hits | hits.T
+        np.fill_diagonal(hits, False)
+    a, b = np.nonzero(hits)
+    ids, copies = ([t[c].to_numpy() for t in ([one] if same else [one, other])] for c in ("id", "copies"))
+    ids, copies = np.concatenate(ids), np.concatenate(copies)
+    if not same:
+        a, b = np.concatenate([a, b + len(one)]), np.concatenate([b + len(one), a])
+    links = np.bincount(a, minlength=len(ids))
+    near = np.bincount(a, copies[b], len(ids)).astype(np.int64)
+    root = np.arange(len(ids))
+    while True:
+        low = root.copy()
+        np.minimum.at(low, a, root[b])
+        np.minimum.at(low, root, low.copy())
+        low = low[low]
+        if (low == root).all():
+            break
+        root = low
+    some = links > 0
+    return pa.table({"id": ids[some], "near": near[some], "links": links[some], "root": ids[root[some]]})
+
+
 def _found(least: float, steps: int):
     def run(table: pa.Table) -> pa.Table:
         indexed = table.filter(table["indexed"])
         asking = table.filter(table["asking"])
-        ids, asked = indexed["id"].to_numpy(), asking["id"].to_numpy()
-        none = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        if not len(ids) or not len(asked):
-            return none
+        if not len(indexed) or not len(asking):
+            return link_counts(indexed, indexed, np.zeros((len(indexed),) * 2, bool))
+        ids = indexed["id"].to_numpy()
         order = np.argsort(ids)
         x, lists = _matrix(indexed["vector"]), indexed["others"].combine_chunks()
         sizes = lists.value_lengths().fill_null(0).to_numpy()
@@ -146,55 +213,55 @@ def _found(least: float, steps: int):
         place = np.arange(len(row)) - np.searchsorted(row, row)
         links = np.repeat(np.arange(len(ids))[:, None], place.max(initial=0) + 1, 1)
         links[row, place] = at
-        q, hit = np.nonzero(range_search(x, links, _matrix(asking["vector"]), least, steps))
-        a, b = asked[q], ids[hit]
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[a != b], axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        hits = range_search(x, links, _matrix(asking["vector"]), least, steps)
+        return link_counts(asking, indexed, hits & ~_met_before(table["shard"][0].as_py(), asking, indexed))
     return run
 
 
 def graph_links(nodes: DataFrame, least: float, overlap: int, steps: int) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (id, unit vector) found with a cosine of ``least`` or more."""
+    """Links (see ``LINKS``) of ``nodes`` (id, copies, unit vector) found with a cosine of ``least`` or more.
+
+    A vector has a row for each part of a shard that holds some of its links.
+    """
     count = min(MOST_CENTRES, max(1, -(-nodes.count() // SHARD_ROWS)))
     picked = nodes.orderBy(F.xxhash64(F.lit("centre"), "id")).limit(count).select("vector").toArrow()
     if not picked.num_rows:
-        return nodes.select(F.col("id").alias("a"), F.col("id").alias("b"))
+        return nodes.select("id", *(F.col("id").alias(c) for c in ("near", "links", "root")))
     centres = spread_centres(_matrix(picked["vector"]), least)
-    placed = nodes.mapInArrow(_shards(centres, overlap), f"id long, vector {_VECTOR}, shard int")
+    placed = nodes.mapInArrow(_shards(centres, overlap), f"id long, copies long, vector {_VECTOR}, shard int, shards array<int>")
     sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     members = written(placed.join(sizes, "shard").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")),
                       "vector-shards")
     lists = (members.groupBy("shard", "part").applyInArrow(_graph, "id long, other long")
              .groupBy("id").agg(F.collect_set("other").alias("others")))
-    # A part is searched by all of its shard, a part's worth of queries at a time.
+    # A part is searched by itself and by all later parts of its shard, one at a time.
     index = (members.join(lists, "id", "left")
-             .withColumn("by", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("id", "vector", "others", "shard", "part", "by", F.lit(True).alias("indexed"),
+             .withColumn("by", F.explode(F.sequence("part", F.col("parts") - 1)))
+             .select("id", "copies", "vector", "others", "shards", "shard", "part", "by", F.lit(True).alias("indexed"),
                      (F.col("by") == F.col("part")).alias("asking")))
-    queries = (members.where("parts > 1").withColumn("on", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .where("on != part").select("id", "vector", F.lit(None).cast("array<long>").alias("others"), "shard",
-                                           F.col("on").alias("part"), F.col("part").alias("by"),
-                                           F.lit(False).alias("indexed"), F.lit(True).alias("asking")))
-    return (index.union(queries).groupBy("shard", "part", "by")
-            .applyInArrow(_found(least, steps), "a long, b long").distinct())
+    queries = (members.where("part > 0").withColumn("on", F.explode(F.sequence(F.lit(0), F.col("part") - 1)))
+               .select("id", "copies", "vector", F.lit(None).cast("array<long>").alias("others"), "shards", "shard",
+                       F.col("on").alias("part"), F.col("part").alias("by"),
+                       F.lit(False).alias("indexed"), F.lit(True).alias("asking")))
+    return index.union(queries).groupBy("shard", "part", "by").applyInArrow(_found(least, steps), LINKS)
 
 
 def all_links(nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (id, unit vector) with a cosine of ``least`` or more, by comparing all."""
+    """Links (see ``LINKS``) of ``nodes`` (id, copies, unit vector) with a cosine of ``least`` or more, by comparing all."""
     blocks = max(1, -(-nodes.count() // BLOCK_ROWS))
 
     def compare(table: pa.Table) -> pa.Table:
         first = table.filter(table["block"].to_numpy() == table["low"][0].as_py())
         second = table.filter(table["block"].to_numpy() == table["high"][0].as_py())
-        ids, others, x, y = first["id"].to_numpy(), second["id"].to_numpy(), _matrix(first["vector"]), _matrix(second["vector"])
-        i, j = np.nonzero(x @ y.T >= least) if len(ids) and len(others) else (np.zeros(0, int),) * 2
-        a, b = ids[i], others[j]
-        return pa.table({"a": np.minimum(a, b)[a != b], "b": np.maximum(a, b)[a != b]})
+        x, y = _matrix(first["vector"]), _matrix(second["vector"])
+        hits = x @ y.T >= least if len(first) and len(second) else np.zeros((len(first), len(second)), bool)
+        return link_counts(first, second, hits)
     block = F.pmod(F.xxhash64(F.lit("block"), "id"), F.lit(blocks)).cast("int")
-    return (nodes.select("id", "vector", block.alias("block"))
+    return (nodes.select("id", "copies", "vector", block.alias("block"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            .select("id", "vector", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-            .groupBy("low", "high").applyInArrow(compare, "a long, b long").distinct())
+            .select("id", "copies", "vector", "block", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high"))
+            .groupBy("low", "high").applyInArrow(compare, LINKS))
 
 
 def audit_recall(nodes: DataFrame, links: DataFrame, least: float, sample: int = AUDITED) -> float:
@@ -213,13 +280,13 @@ def audit_recall(nodes: DataFrame, links: DataFrame, least: float, sample: int =
             for batch in batches:
                 for lo in range(0, batch.num_rows, 256):
                     part = batch.slice(lo, 256)
-                    i, q = np.nonzero(_matrix(part["vector"]) @ queries.T >= least)
-                    a, b = part["id"].to_numpy()[i], ids[q]
-                    yield pa.RecordBatch.from_arrays([pa.array(x[a != b]) for x in (b, np.minimum(a, b), np.maximum(a, b))],
-                                                     ["asked", "a", "b"])
-        true = nodes.mapInArrow(compare, "asked long, a long, b long").distinct()
-        each = (true.join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").groupBy("asked")
-                .agg((F.count("found") / F.count("*")).alias("share")))
+                    alike = _matrix(part["vector"]) @ queries.T >= least
+                    count = (alike & (part["id"].to_numpy()[:, None] != ids)).sum(0)
+                    some = count > 0
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(count[some])], ["id", "links"])
+        true = nodes.mapInArrow(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("true"))
+        found = links.groupBy("id").agg(F.sum("links").alias("found"))
+        each = true.join(found, "id", "left").select((F.coalesce("found", F.lit(0)) / F.col("true")).alias("share"))
         linked, recall = each.agg(F.count("*"), F.avg("share")).first()
         if linked >= sample or asked.num_rows < size or size >= MOST_AUDITED:
             return recall if linked else 1.0
@@ -230,14 +297,18 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, target_recal
     """vec_id, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
 
     ``vectors`` holds vec_id and embedding. Null and zero vectors, and those with a null or
-    non-finite component, link with nothing. Equal vectors are one node of the graph, and
-    link with each other. A row with a null id has null results but counts as a link.
+    non-finite component, link with nothing; nor do those that haven't the commonest length
+    (of several, the greatest). Equal vectors are one node of the graph, and link with each
+    other. A row with a null id has null results but counts as a link.
     """
     raw = F.col("embedding").cast(_VECTOR)
+    length = (vectors.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
+              .orderBy(F.desc("count"), F.desc("length")).first())
     top = F.array_max(F.transform("raw", F.abs))
     scaled = F.transform("raw", lambda v: v / F.col("top"))
     norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, v: s + v * v))
-    usable = F.forall("raw", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & (F.size("raw") > 0)
+    usable = ((F.size("raw") == (length["length"] if length else 0))
+              & F.forall("raw", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))) 
     rows = written(
         vectors.select("vec_id", raw.alias("raw")).withColumn("top", F.when(usable, top))
         .withColumn("scaled", F.when(F.col("top") > 0, scaled)).withColumn("norm", norm)
@@ -248,21 +319,19 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, target_recal
 
     overlap, steps = 3, 40
     while True:
-        links = written(graph_links(nodes.select("id", "vector"), least, overlap, steps), "vector-links")
-        recall = audit_recall(nodes.select("id", "vector"), links, least)
+        links = written(graph_links(nodes, least, overlap, steps), "vector-links")
+        recall = audit_recall(nodes, links, least)
         log.info("recall %.3f with overlap %d and %d steps", recall, overlap, steps)
         if recall >= target_recall:
             break
         if overlap > 24:
-            links = written(all_links(nodes.select("id", "vector"), least), "vector-links")
+            links = written(all_links(nodes, least), "vector-links")
             break
         overlap, steps = 2 * overlap, 2 * steps
 
-    copies = nodes.select("id", "copies")
-    both = links.union(links.select("b", "a"))
-    linked = both.join(copies.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.sum("copies").alias("near"))
-    reached = connected_components(links)
-    results = (nodes.join(linked.withColumnRenamed("a", "id"), "id", "left")
+    linked = links.groupBy("id").agg(F.sum("near").alias("near"))
+    reached = connected_components(links.where("id != root").select(F.col("root").alias("a"), F.col("id").alias("b")))
+    results = (nodes.join(linked, "id", "left")
                .join(reached.withColumnRenamed("node", "id"), "id", "left")
                .select("vector", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component", "id").alias("component_id")))
