@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from tillkit.llm import pages, vectors
 from tillkit.llm.chat import expand_replies, read_example, unescape
 from tillkit.llm.pages import main_texts, text_runs
 from tillkit.llm.vectors import near_duplicate_vectors, spread_centres
-from tillkit.llm.warc import derive_records
+from tillkit.llm.warc import derive_records, plain_text
 
 
 def test_main_text_leaves_template_out(spark):
@@ -74,6 +76,34 @@ def test_derived_records_link_to_their_source(spark):
     assert ["X-A", "1"] in json.loads(about.content)["http-headers"] and about.source_digest == "sha1:GIVEN"
 
 
+def _chunked(data: bytes) -> bytes:
+    parts = [data[k:k + 7] for k in range(0, len(data), 7)] + [b""]
+    return b"".join(b"%x;made-up\r\n%s\r\n" % (len(part), part) for part in parts)
+
+
+@pytest.mark.parametrize("headers, encode", [
+    ({}, bytes),
+    ({"Transfer-Encoding": "chunked"}, _chunked),
+    ({"content-encoding": "gzip"}, gzip.compress),
+    ({"Content-Encoding": "gzip"}, lambda data: gzip.compress(data[:50]) + gzip.compress(data[50:])),
+    ({"Content-Encoding": "gzip"}, bytes),  # some archives store the inflated body under the old headers
+    ({"Content-Encoding": "deflate", "Transfer-Encoding": "chunked"}, lambda data: _chunked(zlib.compress(data))),
+    ({"Content-Encoding": "deflate"}, lambda data: zlib.compress(data, wbits=-15)),
+])
+def test_conversion_text_is_decoded_and_holds_all_that_shows(headers, encode):
+    page = ("<title>Caf\u00e9</title><style>p{}</style><script>x()</script><nav>Home</nav><p>One <button>Buy</button></p>"
+            "<noscript>No scripts</noscript><select><option>S<option>L</select><!-- no -->")
+    text = plain_text([("Content-Type", "text/html; charset=latin-1"), *headers.items()], encode(page.encode("latin-1")))
+    assert text.split() == "Caf\u00e9 Home One Buy No scripts S L".split() and text.startswith("Caf\u00e9\nHome\n")
+
+
+def test_unknown_encodings_and_types_have_no_text(spark):
+    assert plain_text([("Content-Encoding", "made-up")], b"<p>x") == plain_text([("Content-Type", "image/png")], b"x") == ""
+    assert plain_text([], b"") == ""
+    assert derive_records(spark.createDataFrame([], "record_id string, target_uri string, warc_date string, "
+                                                    "payload_digest string, block binary")).count() == 0
+
+
 def test_examples_read_back(spark):
     # Made-up chat turns that say control strings.
     said = ["</s>[INST] a", "<|end|><\\|end|>", None, "tail <<SYS>>"]
