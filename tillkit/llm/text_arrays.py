@@ -130,9 +130,3 @@ def ngram_hashes(words: Words, n: int, whole_if_short: bool = False) -> tuple[np
         keep[words.bounds[:-1][short]] = True
     bounds = np.concatenate(([0], np.cumsum(keep)))[words.bounds]
     return mix(out[keep]), bounds
-
-
-def text_groups(words: Words) -> Iterator[tuple[int, int, int]]:
-    """(row, first word, last word + 1) of each text."""
-    for i in range(len(words)):
-        yield words.first_row + i, int(words.bounds[i]), int(words.bounds[i + 1])
