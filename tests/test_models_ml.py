@@ -152,3 +152,19 @@ def test_an_order_prefers_the_held_out_item_of_its_kind(spark):
         right += sum(a > b for a in held_out for b in other)
         total += len(held_out) * len(other)
     assert right / total > 0.95
+
+
+def test_equal_rows_are_trained_on_as_one_with_their_number(spark):
+    # Made-up purchases: 40 kinds of rows, some of them many times.
+    once = spark.range(40).selectExpr(
+        "cast(id as string) order_id", "'p' product_id", "double(id % 5) product_price", "int(id % 2) is_food_item",
+        "int(1 - id % 2) is_drink_item", "int(id % 8) hour_of_day", "int(null) day_of_week", "0 is_weekend",
+        "int(id % 5 > 1 or id % 7 = 0) target")
+    often = once.selectExpr("*", "explode(sequence(1, 1 + int(target) * 30)) copy").drop("copy")
+    examples = ranker.weighted_examples(often)
+    assert examples.count() == 40
+    assert examples.agg(F.sum("_weight")).first()[0] == often.count()
+    model = ranker.train_purchase_model(often, maxIter=3)
+    plain = ranker.train_purchase_model(once, maxIter=3)
+    mean = [ranker.score_purchase(m, once).agg(F.avg("probability")).first()[0] for m in (model, plain)]
+    assert mean[0] > mean[1]  # frequent rows count as often as they occur
