@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillkit.operators import embeddings, pairs, ranker
+from tillkit.operators import embeddings, network, pairs, ranker
 from tillkit.plans import embedding as embedding_jobs
 from tillkit.sources.raw import read_source
 
@@ -168,3 +168,22 @@ def test_equal_rows_are_trained_on_as_one_with_their_number(spark):
     plain = ranker.train_purchase_model(once, maxIter=3)
     mean = [ranker.score_purchase(m, once).agg(F.avg("probability")).first()[0] for m in (model, plain)]
     assert mean[0] > mean[1]  # frequent rows count as often as they occur
+
+
+def test_network_gradient_is_summed_over_rows_of_all_tasks(spark):
+    # Made-up vectors: an order buys the items whose vector points its way.
+    draw = np.random.default_rng(1)
+    vectors = [draw.normal(size=(60, 4)).tolist() for _ in range(2)]
+    orders, items = (spark.createDataFrame(list(enumerate(v)), f"{k} long, vector array<float>")
+                     for k, v in zip(("order_idx", "item_idx"), vectors))
+    samples = spark.createDataFrame([(o, i, float(np.dot(vectors[0][o], vectors[1][i]) > 0)) for o in range(60) for i in range(60)],
+                                    "order_idx long, item_idx long, target double")
+    scorer = embeddings.neural_purchase_scores(samples.repartition(5), embeddings.Factors(orders, items), dim=4, max_iter=60)
+    right = scorer.samples.agg(F.avg(((F.col("probability") > 0.5) == (F.col("target") == 1)).cast("double")), F.count("*")).first()
+    assert right[0] > 0.9 and right[1] == 3600
+    assert scorer.loss_per_pass == sorted(scorer.loss_per_pass, reverse=True)
+
+    net, x, y = network.Network.random([3, 5, 1], 2), draw.normal(size=(7, 3)).astype(np.float32), np.arange(7) % 2.0
+    step = 1e-2 * np.eye(len(net.weights))[4]
+    up, down = (network.Network(net.sizes, net.weights + s).loss_sums(x, y)[1] for s in (step, -step))
+    assert net.loss_sums(x, y)[2 + 4] == pytest.approx((up - down) / 2e-2, abs=1e-3)
