@@ -187,3 +187,16 @@ def test_network_gradient_is_summed_over_rows_of_all_tasks(spark):
     step = 1e-2 * np.eye(len(net.weights))[4]
     up, down = (network.Network(net.sizes, net.weights + s).loss_sums(x, y)[1] for s in (step, -step))
     assert net.loss_sums(x, y)[2 + 4] == pytest.approx((up - down) / 2e-2, abs=1e-3)
+
+
+def test_training_blocks_hold_each_vector_once(spark):
+    vectors = spark.createDataFrame([(k, [k + 0.5, -1.0]) for k in range(3)], "item_idx long, vector array<float>")
+    rows = (spark.range(600).selectExpr("id % 3 as item_idx", "id as number", "cast(id % 2 as double) as target").coalesce(1)
+            .join(F.broadcast(network.packed(vectors, "item_idx", "v")), "item_idx"))
+    stored = network.blocks(rows, ["v"])
+    assert stored.selectExpr("max(length(v)) as bytes").first().bytes == 3 * 2 * 4
+    net = network.Network.random([2, 3, 1], 1)
+    found = network.probabilities(stored, ["v"], net, {"number": np.int64, "target": np.float64}).collect()
+    expected = net.probability(np.array([[k % 3 + 0.5, -1.0] for k in range(600)], np.float32))
+    assert {r.number: r.target for r in found} == {k: k % 2 for k in range(600)}
+    assert [r.probability for r in sorted(found)] == pytest.approx(expected.tolist(), abs=1e-6)
