@@ -49,6 +49,16 @@ def test_each_layout_of_a_host_has_its_template(spark):
                                          + [f"News {i}" for i in range(12)] + ["Not found"])
 
 
+def test_templates_decide_between_main_elements(spark):
+    # Made up: every page repeats one of its two articles word for word.
+    page = "<body><article><p>Join our club</p></article><article><h1>Soup {0}</h1><p>Leek</p></article>"
+    assert _page_texts(spark, [page.format(i) for i in range(4)]) == [f"Soup {i}\nLeek" for i in range(4)]
+    assert _page_texts(spark, [page.format(0)]) == ["Join our club\nSoup 0\nLeek"]
+    # Where articles hold no text of their own, each is the page's text.
+    page = "<body><div><p>Visit {0}</p></div><article><p>Join our club</p></article>"
+    assert _page_texts(spark, [page.format(i) for i in range(4)]) == ["Join our club"] * 4
+
+
 @pytest.mark.parametrize("page, text", [
     ("<div class='page no-sidebar'><article><p>Text</p></article></div>", "Text"),
     ("<div class='sidebar'><article><p>Text</p></article></div>", "Text"),
