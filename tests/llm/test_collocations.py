@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tillkit.llm.collocations import collocations, phrase_counts, repeated_passages
+from tillkit.llm.collocations import Grams, _hashes, collocations, phrase_counts, repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n string"  # the last two: names the operator uses
 
@@ -72,3 +73,18 @@ def test_passages_are_whole_and_counted(spark):
 def test_no_texts_no_phrases(spark):
     assert collocations(_docs(spark, [("x", "en")]).limit(0)).count() == 0
     assert collocations(_docs(spark, [(None, None), ("a b", "en")])).count() == 0
+
+
+def test_strings_are_gathered_and_hashed_in_little_memory():
+    n, size = 200_000, 30
+    data = np.frombuffer(b"0123456789" * (n * size // 10), np.uint8)
+    length, start = np.full(n, size), np.arange(n) * size
+    grams = Grams(data, start[::-1], length, start, length, length)
+    tracemalloc.start()
+    try:
+        assert np.array_equal(grams.bytes(), data)
+        hashes = _hashes(data, start, length)
+        assert len(set(hashes.tolist())) == 1
+        assert tracemalloc.get_traced_memory()[1] < 8 * len(data)
+    finally:
+        tracemalloc.stop()
