@@ -10,7 +10,7 @@ import pytest
 
 from tillkit.llm.mixing import cycled_weights, mix_sources
 from tillkit.llm.ngram_join import ngram_join
-from tillkit.llm.packing import pack_documents, packing_plan
+from tillkit.llm.packing import WordIds, pack_documents, packing_plan
 from tillkit.llm.quality import quality_rules
 from tillkit.llm.secrets import RULES, redact, scan_secrets
 from tillkit.llm.toxicity import toxicity_scores
@@ -120,6 +120,15 @@ def test_plan_prefers_exact_complements():
     assert sum(times for _, times in plan) == 4  # 7+3, 7+3, 6+2+2 and 5
 
 
+def test_a_small_word_cache_gives_the_same_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    small, large = WordIds(path, 3), WordIds(path)
+    for text in (b"one two three four five", b"five six one", b"seven eight nine ten one two"):
+        data, offsets = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+        assert list(small.encode(data, offsets)) == list(large.encode(data, offsets))
+    assert len(small.known) < len(large.known)
+
+
 def test_labels_teach_quality_and_toxicity(spark):
     rng = np.random.default_rng(3)
     plain = lambda: " ".join(f"w{k}." if k % 9 == 0 else f"w{k}" for k in rng.integers(0, 300, 70))
